@@ -24,13 +24,13 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def audit_events(event: str, rows: DataFrame) -> DataFrame:
-    """Rows of one event kind, with every audit column present and typed."""
+def audit_events(event: str, rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows of one event kind carrying ``columns``; the other columns are NULL."""
     cols = []
     for f in AUDIT_SCHEMA.fields:
         if f.name == "event":
             cols.append(F.lit(event).alias("event"))
-        elif f.name in rows.columns:
+        elif f.name in columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))

@@ -98,7 +98,7 @@ def run_compensation(
         services1 = steps.table("services", compensate_services(services0, scope, params.days))
     snap = verify.compensation_snapshot(scope)
     report.update(verify.verify_shift(snap, services1, params.days).first().asDict())
-    audit_rows = steps.table("audit", audit.audit_events("SHIFT", verify.change_log(snap, services1)))
+    audit_rows = steps.table("audit", audit.audit_events("SHIFT", verify.change_log(snap, services1), "service_id", "before_date", "after_date"))
     return CompensationRun(
         params=params,
         run_id=run_id,

@@ -47,6 +47,8 @@ REPORT_FIELDS = [
     "latest",
 ]
 
+CHANGE = ("service_id", "before_date", "after_date")
+
 REPORT_DDL = (
     "packages bigint, eligible_before bigint, unpaid bigint, partial bigint, fixable bigint, "
     "credits bigint, voided bigint, rolled_back bigint, unpaid_matched bigint, abnormal bigint, "
@@ -127,7 +129,7 @@ def run_extension(
     before = scopes.renewal_stats(scopes.eligible_services(services0, pp, pkgs, as_of)).first()
     report["eligible_before"] = before["services"]
 
-    events = [audit.audit_events("PACKAGE", pkgs)]
+    events = [audit.audit_events("PACKAGE", pkgs, "package_id")]
 
     # Step 2: unpaid renewals.
     invoices = tables.get("invoices")
@@ -161,8 +163,8 @@ def run_extension(
         report["unpaid_matched"] = verify.verify_rollback(snap, services1).first()["matched"]
         transactions = steps.table("account_transactions", unpaid.append_credits(transactions, credits))
         events += [
-            audit.audit_events("UNPAID", unpaid_links),
-            audit.audit_events("UNPAID_FIX", verify.change_log(snap, services1)),
+            audit.audit_events("UNPAID", unpaid_links, "service_id", "invoice_id"),
+            audit.audit_events("UNPAID_FIX", verify.change_log(snap, services1), *CHANGE),
         ]
 
     # Step 3: run-ahead renewal dates, on the services left by step 2.
@@ -178,8 +180,8 @@ def run_extension(
         snap = anomalies.abnormal_snapshot(abnormal_rows)
         report["abnormal_matched"] = verify.verify_rollback(snap, services2).first()["matched"]
         events += [
-            audit.audit_events("ABNORMAL", abnormal_rows),
-            audit.audit_events("ABNORMAL_FIX", verify.change_log(snap, services2)),
+            audit.audit_events("ABNORMAL", abnormal_rows, "service_id"),
+            audit.audit_events("ABNORMAL_FIX", verify.change_log(snap, services2), *CHANGE),
         ]
 
     # Step 4: shift every eligible renewal, eligibility taken after the repairs.
@@ -189,7 +191,7 @@ def run_extension(
     report.update(verify.verify_shift(shift_snap, services3, params.days).first().asDict())
     after = scopes.renewal_stats(scopes.eligible_services(services3, pp, pkgs, as_of)).first()
     report["earliest"], report["latest"] = after["earliest"], after["latest"]
-    events.append(audit.audit_events("SHIFT", verify.change_log(shift_snap, services3)))
+    events.append(audit.audit_events("SHIFT", verify.change_log(shift_snap, services3), *CHANGE))
 
     audit_rows = steps.table("audit", audit.audit_log(*events))
     return ExtensionRun(
