@@ -49,16 +49,18 @@ def with_links(services: DataFrame, links: DataFrame, how: str = "inner") -> Dat
     return services.join(links, services["pricing_id"] == links["link_id"], how)
 
 
-def is_eligible(as_of: str | dt.datetime) -> Column:
+def is_eligible(as_of: str | dt.datetime, renews: Column | None = None) -> Column:
     """Active, of a selected package, renewal date set, not yet cancelled.
 
-    A cancellation exactly at ``as_of`` excludes the service.
+    A cancellation exactly at ``as_of`` excludes the service.  ``renews``
+    is the renewal date to test (``date_renews`` by default).
     """
     now = as_of_column(as_of)
+    renews = F.col("date_renews") if renews is None else renews
     return (
         (F.col("status") == "active")
         & F.col("package_id").isNotNull()
-        & F.col("date_renews").isNotNull()
+        & renews.isNotNull()
         & (F.col("date_canceled").isNull() | (F.col("date_canceled") > now))
     )
 
@@ -67,24 +69,26 @@ def as_of_column(as_of: str | dt.datetime | Column) -> Column:
     return as_of if isinstance(as_of, Column) else as_timestamp(as_of)
 
 
-def renewal_gap() -> Column:
+def renewal_gap(renews: Column | None = None) -> Column:
     """Calendar days from last renewal to next renewal."""
-    return calendar_gap(F.col("date_last_renewed"), F.col("date_renews"))
+    renews = F.col("date_renews") if renews is None else renews
+    return calendar_gap(F.col("date_last_renewed"), renews)
 
 
-def is_abnormal() -> Column:
+def is_abnormal(renews: Column | None = None) -> Column:
     """Active service of a selected package whose renewal ran ahead.
 
     Needs both dates and an existing plan; the gap must be strictly larger
     than the cycle limit (NULL limits never match).
     """
+    renews = F.col("date_renews") if renews is None else renews
     return (
         (F.col("status") == "active")
         & F.col("package_id").isNotNull()
         & F.coalesce(F.col("has_plan"), F.lit(False))
         & F.col("date_last_renewed").isNotNull()
-        & F.col("date_renews").isNotNull()
-        & F.coalesce(renewal_gap() > cycle_limit(F.col("period"), F.col("term")), F.lit(False))
+        & renews.isNotNull()
+        & F.coalesce(renewal_gap(renews) > cycle_limit(F.col("period"), F.col("term")), F.lit(False))
     )
 
 

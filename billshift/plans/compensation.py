@@ -37,12 +37,16 @@ class CompensationRun:
     scope: DataFrame
     services: DataFrame
     audit: DataFrame
+    steps: Steps
     report: dict[str, Any] = field(default_factory=dict)
 
     def report_frame(self) -> DataFrame:
         row = tuple(self.report.get(k) for k in REPORT_FIELDS)
         return self.services.sparkSession.createDataFrame([row], REPORT_DDL)
 
+    def release(self) -> None:
+        self.steps.release()
+
 
 def run_compensation(
     tables: BillingTables,
@@ -64,13 +68,12 @@ def run_compensation(
     if backup:
         tables = BillingTables(steps.backup(tables))
 
-    pkgs = steps.table("packages", packages.match_packages(tables["package_names"], params.search))
+    pkgs = steps.keep(packages.match_packages(tables["package_names"], params.search))
     if pkgs.isEmpty():
         raise packages.NoPackagesSelected(f"keyword {params.search!r} matches no package")
 
     services0 = tables["services"]
-    scope = steps.table(
-        "server_scope",
+    scope = steps.keep(
         scopes.server_range_services(
             services0,
             tables["package_pricing"],
@@ -78,9 +81,9 @@ def run_compensation(
             pkgs,
             params.server_min,
             params.server_max,
-        ),
+        )
     )
-    names = scopes.english_names(tables["package_names"])
+    names = scopes.english_names(tables["package_names"]).select("package_id").distinct()
     counts = (
         scope.join(names.withColumn("_named", F.lit(True)), "package_id", "left")
         .agg(
@@ -93,12 +96,14 @@ def run_compensation(
     report: dict[str, Any] = counts.asDict()
 
     if report["matches"] == 0 and folder is not None:
-        services1 = steps.same_as("services", "backup_services", services0)
+        # Nothing to shift: publish the backup copy instead of a new one.
+        services1 = folder.alias("services", "backup_services") if backup else steps.publish({"services": services0})["services"]
     else:
-        services1 = steps.table("services", compensate_services(services0, scope, params.days))
+        services1 = steps.publish({"services": compensate_services(services0, scope, params.days)})["services"]
     snap = verify.compensation_snapshot(scope)
     report.update(verify.verify_shift(snap, services1, params.days).first().asDict())
-    audit_rows = steps.table("audit", audit.audit_events("SHIFT", verify.change_log(snap, services1), "service_id", "before_date", "after_date"))
+    events = audit.audit_events("SHIFT", verify.change_log(snap, services1), "service_id", "before_date", "after_date")
+    audit_rows = steps.publish({"audit": events})["audit"]
     return CompensationRun(
         params=params,
         run_id=run_id,
@@ -106,5 +111,6 @@ def run_compensation(
         scope=scope,
         services=services1,
         audit=audit_rows,
+        steps=steps,
         report=report,
     )

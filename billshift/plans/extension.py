@@ -1,28 +1,34 @@
 """The extension workflow.
 
-Order of work, each step reading the tables the step before wrote:
+Order of work, each step seeing the result of the step before:
 
 1. select packages by keyword, minus exclusions (an empty selection fails);
 2. unpaid repair (optional): find unpaid renewal links, credit partial
    payments, void their invoices, roll the renewal dates back;
 3. run-ahead repair (optional): reset renewal dates that ran past their
-   cycle, evaluated on the services left by step 2;
-4. shift every eligible renewal date (eligibility re-evaluated after the
-   repairs) and verify the shift against its before-image;
+   cycle, judged on the dates left by step 2;
+4. shift every eligible renewal date, eligibility judged after the repairs,
+   and verify the shift against its before-image;
 5. publish services, invoices and the ledger, then the audit table last.
+
+Steps 2 to 4 change only ``date_renews``, so they are computed in one pass
+over ``services``: the *trace* holds, per service, the date after each step
+and whether each step applied.  It needs one left join to the
+de-duplicated unpaid service ids and one lookup of the (small) package
+catalog; every step total comes from a single aggregation over the trace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billshift.operators import anomalies, audit, packages, scopes, unpaid, verify
-from billshift.operators.adjust import extend_services
+from billshift.functions.columns import calendar_gap, cycle_limit, shift_days
+from billshift.operators import audit, packages, scopes, unpaid
 from billshift.plans.params import ExtensionParams
 from billshift.plans.steps import Steps
 from billshift.sources.storage import RunFolder
@@ -56,35 +62,143 @@ REPORT_DDL = (
     "earliest timestamp_ntz, latest timestamp_ntz"
 )
 
+# Trace columns: the renewal date after each step, and the step flags.
+DR0, DR1, DR2, DR3 = "date_renews", "_dr_unpaid", "_dr_repaired", "_dr_shifted"
+LINKS, ROLLED, ABNORMAL, ELIGIBLE = "_unpaid_links", "_rolled", "_abnormal", "_eligible"
+
+
+def extension_trace(
+    services: DataFrame,
+    plan_links: DataFrame,
+    unpaid_links: DataFrame | None,
+    params: ExtensionParams,
+) -> DataFrame:
+    """Services with the renewal date after each step and the step flags.
+
+    ``_unpaid_links`` counts the unpaid links of the service (0 when none);
+    the date columns hold the value after the unpaid rollback, after the
+    run-ahead repair and after the shift.
+    """
+    rows = scopes.with_links(services, plan_links, "left")
+    if unpaid_links is not None:
+        per_service = unpaid_links.groupBy(F.col("service_id").alias("_key")).agg(
+            F.count(F.lit(1)).alias(LINKS)
+        )
+        rows = rows.join(per_service, rows["id"] == per_service["_key"], "left").drop("_key")
+        links = F.coalesce(F.col(LINKS), F.lit(0))
+    else:
+        links = F.lit(0)
+    dlr = F.col("date_last_renewed")
+    rows = rows.withColumn(LINKS, links.cast("bigint"))
+    rows = rows.withColumn(ROLLED, (F.col(LINKS) > 0) & dlr.isNotNull())
+    rows = rows.withColumn(DR1, F.when(F.col(ROLLED), dlr).otherwise(F.col(DR0)))
+    abnormal = scopes.is_abnormal(F.col(DR1)) if params.fix_abnormal else F.lit(False)
+    rows = rows.withColumn(ABNORMAL, F.coalesce(abnormal, F.lit(False)))
+    rows = rows.withColumn(DR2, F.when(F.col(ABNORMAL), dlr).otherwise(F.col(DR1)))
+    eligible = scopes.is_eligible(params.as_of, F.col(DR2))
+    rows = rows.withColumn(ELIGIBLE, F.coalesce(eligible, F.lit(False)))
+    return rows.withColumn(
+        DR3, F.when(F.col(ELIGIBLE), shift_days(F.col(DR2), params.days)).otherwise(F.col(DR2))
+    )
+
+
+def services_at(trace: DataFrame, columns: list[str], renews: str) -> DataFrame:
+    """The services table with ``date_renews`` taken from a trace column."""
+    return trace.select(*[F.col(renews).alias(c) if c == DR0 else F.col(c) for c in columns])
+
+
+def trace_report(trace: DataFrame, params: ExtensionParams) -> dict[str, Any]:
+    """Every per-service step total in one aggregation over the trace."""
+    dlr = F.col("date_last_renewed")
+    moved = calendar_gap(F.col(DR2), F.col(DR3))
+    el = F.col(ELIGIBLE)
+    row = trace.agg(
+        F.count_if(scopes.is_eligible(params.as_of, F.col(DR0))).alias("eligible_before"),
+        F.count_if(F.col(ROLLED)).alias("rolled_back"),
+        F.sum(F.when(F.col(DR1) == dlr, F.col(LINKS)).otherwise(0)).alias("unpaid_matched"),
+        F.count_if(F.col(ABNORMAL)).alias("abnormal"),
+        F.count_if(F.col(ABNORMAL) & (F.col(DR2) == dlr)).alias("abnormal_matched"),
+        F.count_if(el).alias("affected"),
+        F.count_if(el & (moved == params.days)).alias("matched"),
+        F.count_if(el & (moved != params.days)).alias("mismatched"),
+        F.min(F.when(scopes.is_eligible(params.as_of, F.col(DR3)), F.col(DR3))).alias("earliest"),
+        F.max(F.when(scopes.is_eligible(params.as_of, F.col(DR3)), F.col(DR3))).alias("latest"),
+    ).first()
+    out = row.asDict()
+    out["unpaid_matched"] = int(out["unpaid_matched"] or 0)
+    return out
+
+
+def _events(trace: DataFrame, event: str, flag: Column, before: str, after: str) -> DataFrame:
+    rows = trace.where(flag).select(
+        F.col("id").alias("service_id"), F.col(before).alias("before_date"), F.col(after).alias("after_date")
+    )
+    return audit.audit_events(event, rows, *CHANGE)
+
 
 @dataclass
 class ExtensionRun:
     """What an extension run produced.
 
     ``services``, ``invoices`` and ``transactions`` are the new versions of
-    the tables; the other frames are the findings and before-images of each
-    step; ``report`` holds the step totals the operator's log shows.
+    the tables; the other frames are the findings of each step; ``report``
+    holds the step totals the operator's log shows.
     """
 
     params: ExtensionParams
     run_id: str | None
     packages: DataFrame
+    trace: DataFrame
     services: DataFrame
-    invoices: DataFrame
+    invoices: DataFrame | None
     transactions: DataFrame | None
     unpaid: DataFrame | None
     credits: DataFrame | None
-    services_after_unpaid: DataFrame
-    abnormal: DataFrame | None
-    services_after_repairs: DataFrame
-    eligible: DataFrame
     audit: DataFrame
+    service_columns: list[str]
+    steps: Steps
     report: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def services_after_unpaid(self) -> DataFrame:
+        return services_at(self.trace, self.service_columns, DR1)
+
+    @property
+    def services_after_repairs(self) -> DataFrame:
+        return services_at(self.trace, self.service_columns, DR2)
+
+    @property
+    def eligible(self) -> DataFrame:
+        """The shifted services with their date before the shift."""
+        return self.trace.where(F.col(ELIGIBLE)).select(
+            F.col("id").alias("service_id"), "client_id", "package_id", F.col(DR2).alias("date_renews")
+        )
+
+    @property
+    def abnormal(self) -> DataFrame | None:
+        """The run-ahead services, judged after the unpaid rollback."""
+        if not self.params.fix_abnormal:
+            return None
+        return self.trace.where(F.col(ABNORMAL)).select(
+            F.col("id").alias("service_id"),
+            "date_last_renewed",
+            F.col(DR1).alias("date_renews"),
+            calendar_gap(F.col("date_last_renewed"), F.col(DR1)).alias("diff"),
+            "period",
+            "term",
+            "plan_id",
+            cycle_limit(F.col("period"), F.col("term")).alias("limit_days"),
+            "package_id",
+        )
+
     def report_frame(self) -> DataFrame:
         row = tuple(self.report.get(k) for k in REPORT_FIELDS)
         return self.services.sparkSession.createDataFrame([row], REPORT_DDL)
 
+    def release(self) -> None:
+        """Drop the run's persisted working sets."""
+        self.steps.release()
+
 
 def run_extension(
     tables: BillingTables,
@@ -98,11 +212,11 @@ def run_extension(
     """Run the extension workflow on ``tables``.
 
     With ``root`` and ``run_id`` the run is published under
-    ``root/run_id``: every input table is backed up first, each step is
-    committed as it completes, and the audit table is written last as the
-    completion mark.  A run id that exists fails unless ``resume`` is set; a
-    resumed run redoes only the steps that have no commit, so no date is
-    shifted twice and no credit is appended twice.
+    ``root/run_id``: every input table is backed up first, the new tables
+    are committed as they are written, and the audit table is written last
+    as the completion mark.  A run id that exists fails unless ``resume`` is
+    set; a resumed run reads committed tables back and redoes only the rest,
+    so no date is shifted twice and no credit is appended twice.
     """
     params.validate()
     folder = None
@@ -114,10 +228,9 @@ def run_extension(
     if backup:
         tables = BillingTables(steps.backup(tables))
     report: dict[str, Any] = {}
-    as_of = params.as_of
 
-    pkgs = steps.table(
-        "packages", packages.select_packages(tables["package_names"], params.search, params.exclude_ids)
+    pkgs = steps.keep(
+        packages.select_packages(tables["package_names"], params.search, params.exclude_ids)
     )
     report["packages"] = pkgs.count()
     if report["packages"] == 0:
@@ -125,94 +238,77 @@ def run_extension(
 
     services0 = tables["services"]
     pp = tables["package_pricing"]
-    links = scopes.selected_links(pp, pkgs)
-    before = scopes.renewal_stats(scopes.eligible_services(services0, pp, pkgs, as_of)).first()
-    report["eligible_before"] = before["services"]
-
+    if params.fix_abnormal:
+        plan_links = scopes.selected_links(pp, pkgs, tables["pricings"])
+    else:
+        plan_links = scopes.selected_links(pp, pkgs)
     events = [audit.audit_events("PACKAGE", pkgs, "package_id")]
 
-    # Step 2: unpaid renewals.
     invoices = tables.get("invoices")
     transactions = tables.get("account_transactions")
     unpaid_links = credits = None
-    services1 = services0
+    published: dict[str, DataFrame] = {}
     if params.fix_unpaid:
-        unpaid_links = steps.table(
-            "unpaid_links",
-            unpaid.unpaid_renewals(services0, pp, tables["service_invoices"], invoices, pkgs),
+        unpaid_links = steps.keep(
+            unpaid.unpaid_renewals(services0, pp, tables["service_invoices"], invoices, pkgs)
         )
         summary = unpaid_links.agg(
             F.count(F.lit(1)).alias("unpaid"),
             F.count_if(F.col("paid") > 0).alias("partial"),
             F.count_if(F.col("date_last_renewed").isNotNull()).alias("fixable"),
             F.count_distinct("invoice_id").alias("voided"),
-            F.count_distinct(
-                F.when(F.col("date_last_renewed").isNotNull(), F.col("service_id"))
-            ).alias("rolled_back"),
         ).first()
         report.update(summary.asDict())
         start_id = unpaid.max_transaction_id(transactions)
-        credits = steps.table(
-            "credits",
-            unpaid.refund_partial_payments(unpaid_links, as_of, start_id, per_link=params.per_link_credits),
+        credits = steps.keep(
+            unpaid.refund_partial_payments(unpaid_links, params.as_of, start_id, per_link=params.per_link_credits)
         )
         report["credits"] = credits.count()
-        invoices = steps.table("invoices", unpaid.void_invoices(invoices, unpaid_links))
-        services1 = steps.table("services_unpaid_fixed", unpaid.rollback_unpaid_renewals(services0, unpaid_links))
-        snap = unpaid.unpaid_snapshot(unpaid_links)
-        report["unpaid_matched"] = verify.verify_rollback(snap, services1).first()["matched"]
-        transactions = steps.table("account_transactions", unpaid.append_credits(transactions, credits))
-        events += [
-            audit.audit_events("UNPAID", unpaid_links, "service_id", "invoice_id"),
-            audit.audit_events("UNPAID_FIX", verify.change_log(snap, services1), *CHANGE),
-        ]
-
-    # Step 3: run-ahead renewal dates, on the services left by step 2.
-    abnormal_rows = None
-    services2 = services1
-    if params.fix_abnormal:
-        plan_links = scopes.selected_links(pp, pkgs, tables["pricings"])
-        abnormal_rows = steps.table("abnormal", anomalies.abnormal_renewals(services1, plan_links))
-        report["abnormal"] = abnormal_rows.count()
-        services2 = steps.table(
-            "services_repaired", anomalies.repair_abnormal_renewals(services1, plan_links)
+        published["invoices"] = unpaid.void_invoices(invoices, unpaid_links)
+        published["account_transactions"] = unpaid.append_credits(transactions, credits)
+        events.append(audit.audit_events("UNPAID", unpaid_links, "service_id", "invoice_id"))
+
+    trace = steps.keep(extension_trace(services0, plan_links, unpaid_links, params))
+    report.update(trace_report(trace, params))
+    if not params.fix_unpaid:
+        for k in ("unpaid", "partial", "fixable", "credits", "voided", "rolled_back", "unpaid_matched"):
+            report[k] = None
+    if not params.fix_abnormal:
+        report["abnormal"] = report["abnormal_matched"] = None
+
+    if params.fix_unpaid:
+        # One UNPAID_FIX row per snapshot row, i.e. per unpaid link.
+        per_link = trace.where(F.col(LINKS) > 0).withColumn(
+            "_copy", F.explode(F.array_repeat(F.lit(1), F.col(LINKS).cast("int")))
         )
-        snap = anomalies.abnormal_snapshot(abnormal_rows)
-        report["abnormal_matched"] = verify.verify_rollback(snap, services2).first()["matched"]
-        events += [
-            audit.audit_events("ABNORMAL", abnormal_rows, "service_id"),
-            audit.audit_events("ABNORMAL_FIX", verify.change_log(snap, services2), *CHANGE),
-        ]
-
-    # Step 4: shift every eligible renewal, eligibility taken after the repairs.
-    eligible = steps.table("eligible", scopes.eligible_services(services2, pp, pkgs, as_of))
-    services3 = steps.table("services", extend_services(services2, links, as_of, params.days))
-    shift_snap = verify.extension_snapshot(eligible)
-    report.update(verify.verify_shift(shift_snap, services3, params.days).first().asDict())
-    after = scopes.renewal_stats(scopes.eligible_services(services3, pp, pkgs, as_of)).first()
-    report["earliest"], report["latest"] = after["earliest"], after["latest"]
-    events.append(audit.audit_events("SHIFT", verify.change_log(shift_snap, services3), *CHANGE))
-
-    audit_rows = steps.table("audit", audit.audit_log(*events))
+        events.append(_events(per_link, "UNPAID_FIX", F.lit(True), DR0, DR1))
+    if params.fix_abnormal:
+        events.append(audit.audit_events("ABNORMAL", trace.where(F.col(ABNORMAL)).select(F.col("id").alias("service_id")), "service_id"))
+        events.append(_events(trace, "ABNORMAL_FIX", F.col(ABNORMAL), DR1, DR2))
+    events.append(_events(trace, "SHIFT", F.col(ELIGIBLE), DR2, DR3))
+
+    columns = list(services0.columns)
+    published["services"] = services_at(trace, columns, DR3)
+    out = steps.publish(published)
+    audit_rows = steps.publish({"audit": audit.audit_log(*events)})["audit"]
     return ExtensionRun(
         params=params,
         run_id=run_id,
         packages=pkgs,
-        services=services3,
-        invoices=invoices,
-        transactions=transactions if params.fix_unpaid else tables.get("account_transactions"),
+        trace=trace,
+        services=out["services"],
+        invoices=out.get("invoices", invoices),
+        transactions=out.get("account_transactions", transactions),
         unpaid=unpaid_links,
         credits=credits,
-        services_after_unpaid=services1,
-        abnormal=abnormal_rows,
-        services_after_repairs=services2,
-        eligible=eligible,
         audit=audit_rows,
+        service_columns=columns,
+        steps=steps,
         report=report,
     )
 
 
-def published_tables(run: ExtensionRun) -> Mapping[str, DataFrame]:
+def published_tables(run: ExtensionRun) -> dict[str, DataFrame]:
     """The tables an extension run publishes."""
     out = {"services": run.services}
     if run.params.fix_unpaid:

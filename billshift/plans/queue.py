@@ -19,6 +19,7 @@ from billshift.functions.columns import null_safe_differs
 from billshift.operators.packages import NoPackagesSelected
 from billshift.operators.requests import request_validation, valid_requests
 from billshift.plans.compensation import run_compensation
+from billshift.plans.extension import DR3 as SHIFTED
 from billshift.plans.extension import run_extension
 from billshift.plans.params import DEFAULT_AS_OF, CompensationParams, ExtensionParams
 from billshift.plans.steps import Steps
@@ -58,28 +59,30 @@ def changed_services(before: DataFrame, after: DataFrame, touched: DataFrame) ->
 
 
 def apply_request(tables: BillingTables, params) -> tuple[BillingTables, dict[str, Any]]:
-    """Apply one request; returns the next tables and its report entry."""
+    """Apply one request; returns the next tables and its report entry.
+
+    The changed tables are checkpointed in the shared checkpoint folder, so
+    the lineage of the next request starts from written data.
+    """
     before = tables["services"]
     try:
         if isinstance(params, ExtensionParams):
             run = run_extension(tables, params, backup=False)
-            touched = run.eligible.select("service_id")
-            if run.unpaid is not None:
-                touched = touched.unionByName(run.unpaid.select("service_id"))
-            if run.abnormal is not None:
-                touched = touched.unionByName(run.abnormal.select("service_id"))
-            nxt = tables.replace(services=run.services)
+            changed = run.trace.where(null_safe_differs(F.col("date_renews"), F.col(SHIFTED))).count()
+            nxt = {"services": run.services}
             if params.fix_unpaid:
-                nxt = nxt.replace(invoices=run.invoices, account_transactions=run.transactions)
+                nxt.update(invoices=run.invoices, account_transactions=run.transactions)
             voided = int(run.report.get("voided") or 0)
         else:
             run = run_compensation(tables, params, backup=False)
-            touched = run.scope.select("service_id")
-            nxt = tables.replace(services=run.services)
+            nxt = {"services": run.services}
+            changed = changed_services(before, run.services, run.scope.select("service_id"))
             voided = 0
     except NoPackagesSelected:
         return tables, {"applied": False, "changed": 0, "voided": 0}
-    return nxt, {"applied": True, "changed": changed_services(before, nxt["services"], touched), "voided": voided}
+    frozen = {name: df.checkpoint(eager=True) for name, df in nxt.items()}
+    run.release()
+    return tables.replace(**frozen), {"applied": True, "changed": changed, "voided": voided}
 
 
 @dataclass
@@ -121,7 +124,9 @@ def run_request_queue(
         )
     steps = Steps(folder)
     tables = BillingTables(steps.backup(tables))
-    validation = steps.table("request_validation", request_validation(adjust_requests))
+    validation = steps.keep(request_validation(adjust_requests))
+    if folder is not None:
+        validation = steps.publish({"request_validation": validation})["request_validation"]
     queue = valid_requests(adjust_requests).collect()
     decided = {r["request_id"]: r for r in validation.collect()}
     applied: dict[int, dict[str, Any]] = {}
@@ -134,8 +139,6 @@ def run_request_queue(
         entry = applied.get(request_id, {"applied": False, "changed": 0, "voided": 0})
         report.append({"request_id": request_id, **entry})
     if folder is not None:
-        current = current.replace(
-            services=steps.table("services", current["services"]),
-            invoices=steps.table("invoices", current["invoices"]),
-        )
+        final = steps.publish({"services": current["services"], "invoices": current["invoices"]})
+        current = current.replace(**final)
     return QueueRun(tables=current, validation=validation, report=report)

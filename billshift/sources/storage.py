@@ -21,6 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -127,29 +129,51 @@ class RunFolder:
         name: str,
         df: DataFrame,
         compression: str = "zstd",
-        partition_by: list[str] | None = None,
         count_rows: bool = True,
     ) -> DataFrame:
         """Write ``df`` once under this run and return it read back.
 
         A table already committed is read back instead of written again.
         """
-        if self.done(name):
-            return self.read(name)
-        target = f"{self.path}/{name}/attempt-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists").option("compression", compression)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        written = self.spark.read.parquet(target)
-        rows = written.count() if count_rows else None
-        entry = self.spark.createDataFrame(
-            [(name, target, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            COMMIT_SCHEMA,
-        )
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-        self.commits[name] = (target, rows)
-        return written
+        return self.write_many({name: df}, compression=compression, count_rows=count_rows)[name]
+
+    def write_many(
+        self,
+        frames: Mapping[str, DataFrame],
+        compression: str = "zstd",
+        count_rows: bool = True,
+        parallel: int = 4,
+    ) -> dict[str, DataFrame]:
+        """Write several independent tables and commit them together.
+
+        The writes are submitted from a few driver threads so that small
+        tables do not wait for each other; Spark runs the jobs side by side.
+        One commit row per table is appended in a single write, so either
+        all of them count as done or none does.
+        """
+        pending = [(n, df) for n, df in frames.items() if not self.done(n)]
+
+        def one(item: tuple[str, DataFrame]) -> tuple[str, str, int | None]:
+            name, df = item
+            target = f"{self.path}/{name}/attempt-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").option("compression", compression).parquet(target)
+            rows = self.spark.read.parquet(target).count() if count_rows else None
+            return name, target, rows
+
+        if pending:
+            if len(pending) == 1:
+                results = [one(pending[0])]
+            else:
+                with ThreadPoolExecutor(max_workers=min(parallel, len(pending))) as pool:
+                    results = list(pool.map(one, pending))
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            entry = self.spark.createDataFrame(
+                [(name, target, rows, now) for name, target, rows in results], COMMIT_SCHEMA
+            )
+            entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+            for name, target, rows in results:
+                self.commits[name] = (target, rows)
+        return {name: self.read(name) for name in frames}
 
     def alias(self, name: str, existing: str) -> DataFrame:
         """Commit ``name`` as the already written table ``existing``.
