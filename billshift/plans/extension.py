@@ -27,7 +27,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billshift.functions.columns import calendar_gap, cycle_limit, shift_days
+from billshift.functions.columns import calendar_gap, cycle_limit, null_safe_differs, shift_days
 from billshift.operators import audit, packages, scopes, unpaid
 from billshift.plans.params import ExtensionParams
 from billshift.plans.steps import Steps
@@ -123,6 +123,7 @@ def trace_report(trace: DataFrame, params: ExtensionParams) -> dict[str, Any]:
         F.count_if(el & (moved != params.days)).alias("mismatched"),
         F.min(F.when(scopes.is_eligible(params.as_of, F.col(DR3)), F.col(DR3))).alias("earliest"),
         F.max(F.when(scopes.is_eligible(params.as_of, F.col(DR3)), F.col(DR3))).alias("latest"),
+        F.count_if(null_safe_differs(F.col(DR0), F.col(DR3))).alias("changed"),
     ).first()
     out = row.asDict()
     out["unpaid_matched"] = int(out["unpaid_matched"] or 0)

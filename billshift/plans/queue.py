@@ -19,7 +19,6 @@ from billshift.functions.columns import null_safe_differs
 from billshift.operators.packages import NoPackagesSelected
 from billshift.operators.requests import request_validation, valid_requests
 from billshift.plans.compensation import run_compensation
-from billshift.plans.extension import DR3 as SHIFTED
 from billshift.plans.extension import run_extension
 from billshift.plans.params import DEFAULT_AS_OF, CompensationParams, ExtensionParams
 from billshift.plans.steps import Steps
@@ -68,7 +67,7 @@ def apply_request(tables: BillingTables, params) -> tuple[BillingTables, dict[st
     try:
         if isinstance(params, ExtensionParams):
             run = run_extension(tables, params, backup=False)
-            changed = run.trace.where(null_safe_differs(F.col("date_renews"), F.col(SHIFTED))).count()
+            changed = int(run.report["changed"])
             nxt = {"services": run.services}
             if params.fix_unpaid:
                 nxt.update(invoices=run.invoices, account_transactions=run.transactions)

@@ -87,3 +87,43 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    names: Iterable[str] | None = None,
+    partitions: dict[str, tuple[str, int, int, int]] | None = None,
+) -> BillingTables:
+    """Read the billing tables from a live database over JDBC.
+
+    ``partitions`` maps a table to ``(numeric column, lower bound, upper
+    bound, number of partitions)`` so a large table is read by many tasks
+    in parallel ranges (for example ``services`` on ``id``).  Every table is
+    checked against its declared schema.  Parallel range reads are not one
+    consistent snapshot of a changing database; back the tables up first
+    (``billshift.sources.publish.backup_tables``) and run on the copy.
+    """
+    wanted = list(names) if names is not None else list(BILLING_SCHEMAS)
+    frames = {}
+    for name in wanted:
+        spec = (partitions or {}).get(name)
+        if spec is None:
+            df = spark.read.jdbc(url, name, properties=properties)
+        else:
+            column, lower, upper, count = spec
+            df = spark.read.jdbc(
+                url,
+                name,
+                column=column,
+                lowerBound=lower,
+                upperBound=upper,
+                numPartitions=count,
+                properties=properties,
+            )
+        declared = ALL_SCHEMAS.get(name)
+        if declared is not None:
+            check_schema(name, df.schema, declared)
+        frames[name] = df
+    return BillingTables(frames)
