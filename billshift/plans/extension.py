@@ -307,12 +307,3 @@ def run_extension(
         steps=steps,
         report=report,
     )
-
-
-def published_tables(run: ExtensionRun) -> dict[str, DataFrame]:
-    """The tables an extension run publishes."""
-    out = {"services": run.services}
-    if run.params.fix_unpaid:
-        out["invoices"] = run.invoices
-        out["account_transactions"] = run.transactions
-    return out

@@ -201,8 +201,3 @@ def open_run(spark: SparkSession, root: str, run_id: str) -> RunFolder:
     folder = RunFolder(spark, root, run_id)
     folder.commits = folder._read_commits()
     return folder
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)

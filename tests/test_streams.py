@@ -157,3 +157,27 @@ def test_request_stream_matches_the_queue(spark, scratch, landing):
     assert rows(applier.current()["services"]) == want
     seen = [r["request_id"] for r in applier.reports().collect()]
     assert sorted(seen) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_sink_compaction_keeps_the_answer(spark, scratch, landing):
+    txns = read_table(spark, source(SCALE), "account_transactions")
+    folders = ledger.StreamFolders(f"{scratch}/stream")
+    land(txns, landing, 6, 5)
+    from billshift.streaming.sinks import KeyedUpdateSink
+
+    sink = KeyedUpdateSink(spark, folders.output("balances"), ["client_id", "currency"], compact_every=2)
+    stream = ledger.file_stream(spark, landing, ledger.ACCOUNT_TRANSACTIONS, max_files_per_trigger=1)
+    q = (
+        ledger.ledger_balances(stream)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", folders.checkpoint("balances"))
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    want = compare.duck_rows(compare.duck(source(SCALE)), reference_sql("ledger_stream_balances"))
+    assert compare.diff(compare.spark_rows(sink.table(ledger.BALANCE_SCHEMA)), want) is None
+    from billshift.sources.storage import open_run
+
+    assert any(n.startswith("snapshot-") for n in open_run(spark, folders.output("balances"), "sink").commits)
