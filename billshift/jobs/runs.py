@@ -106,7 +106,7 @@ def merge_service_changes(spark: SparkSession, source: str) -> DataFrame:
     run = run_extension(t, extension_params())
     folder = RunFolder(spark, runs_root(spark), fresh_run_id("merge")).open({"mode": "merge"}, resume=False)
     changes = folder.write("service_changes", publish.service_changes(t["services"], run.services))
-    return folder.write("services", publish.merge_service_changes(t["services"], changes))
+    return _released(run, folder.write("services", publish.merge_service_changes(t["services"], changes)))
 
 
 def audit_log_extension(spark: SparkSession, source: str) -> DataFrame:
@@ -124,19 +124,26 @@ def _unpublished_extension(spark: SparkSession, source: str):
     return run_extension(tables(spark, source, *EXTENSION_TABLES), extension_params(), backup=False)
 
 
+def _released(run, result: DataFrame) -> DataFrame:
+    """Drop the run's cached working sets; ``result`` recomputes from lineage if needed."""
+    run.release()
+    return result
+
+
 def renewal_stats_after(spark: SparkSession, source: str) -> DataFrame:
     """Count and renewal range of the eligible services after the full run."""
     t = tables(spark, source, *EXTENSION_TABLES)
     run = run_extension(t, extension_params(), backup=False)
-    return scopes.renewal_stats(scopes.eligible_services(run.services, t["package_pricing"], run.packages, AS_OF))
+    pkgs = selected(t)
+    return _released(run, scopes.renewal_stats(scopes.eligible_services(run.services, t["package_pricing"], pkgs, AS_OF)))
 
 
 def renewal_listing_after(spark: SparkSession, source: str) -> DataFrame:
     """Eligible services with English names and new dates after the full run."""
     t = tables(spark, source, *EXTENSION_TABLES)
     run = run_extension(t, extension_params(), backup=False)
-    scope = scopes.eligible_services(run.services, t["package_pricing"], run.packages, AS_OF)
-    return scopes.renewal_listing(scope, t["package_names"])
+    scope = scopes.eligible_services(run.services, t["package_pricing"], selected(t), AS_OF)
+    return _released(run, scopes.renewal_listing(scope, t["package_names"]))
 
 
 def eligible_after_repairs(spark: SparkSession, source: str) -> DataFrame:
@@ -162,15 +169,19 @@ def unlisted_changed_services(spark: SparkSession, source: str) -> DataFrame:
     shifted = run.eligible.select("service_id", "package_id").join(
         run.services.select(F.col("id").alias("service_id"), "date_renews"), "service_id"
     )
-    return reports.unlisted_services(shifted, t["package_names"]).select("service_id", "package_id", "date_renews")
+    return _released(
+        run, reports.unlisted_services(shifted, t["package_names"]).select("service_id", "package_id", "date_renews")
+    )
 
 
 def extension_run_report(spark: SparkSession, source: str) -> DataFrame:
     """Step totals of a full extension run as one row."""
-    return _unpublished_extension(spark, source).report_frame()
+    run = _unpublished_extension(spark, source)
+    return _released(run, run.report_frame())
 
 
 def compensation_run_report(spark: SparkSession, source: str) -> DataFrame:
     """Totals of a compensation run as one row."""
     t = tables(spark, source, *COMPENSATION_TABLES)
-    return run_compensation(t, compensation_params(), backup=False).report_frame()
+    run = run_compensation(t, compensation_params(), backup=False)
+    return _released(run, run.report_frame())

@@ -104,6 +104,10 @@ def run_compensation(
     report.update(verify.verify_shift(snap, services1, params.days).first().asDict())
     events = audit.audit_events("SHIFT", verify.change_log(snap, services1), "service_id", "before_date", "after_date")
     audit_rows = steps.publish({"audit": events})["audit"]
+    if folder is not None:
+        # Published tables are read back from the run folder; the cached
+        # working sets are no longer needed (frames built on them recompute).
+        steps.release()
     return CompensationRun(
         params=params,
         run_id=run_id,

@@ -292,6 +292,10 @@ def run_extension(
     published["services"] = services_at(trace, columns, DR3)
     out = steps.publish(published)
     audit_rows = steps.publish({"audit": audit.audit_log(*events)})["audit"]
+    if folder is not None:
+        # Published tables are read back from the run folder; the cached
+        # working sets are no longer needed (frames built on them recompute).
+        steps.release()
     return ExtensionRun(
         params=params,
         run_id=run_id,

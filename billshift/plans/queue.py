@@ -127,7 +127,8 @@ def run_request_queue(
     if folder is not None:
         validation = steps.publish({"request_validation": validation})["request_validation"]
     queue = valid_requests(adjust_requests).collect()
-    decided = {r["request_id"]: r for r in validation.collect()}
+    validation_rows = validation.collect()
+    decided = {r["request_id"]: r for r in validation_rows}
     applied: dict[int, dict[str, Any]] = {}
     current = tables
     for row in queue:
