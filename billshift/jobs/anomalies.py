@@ -8,7 +8,7 @@ from billshift.jobs.common import plan_links, tables
 from billshift.operators import anomalies, reports, verify
 
 ABNORMAL_TABLES = ("services", "package_names", "package_pricing", "pricings")
-CONTRACT_COLUMNS = ["service_id", "date_last_renewed", "date_renews", "diff", "period", "term"]
+OUTPUT_COLUMNS = ["service_id", "date_last_renewed", "date_renews", "diff", "period", "term"]
 
 
 def _abnormal(spark: SparkSession, source: str):
@@ -19,7 +19,7 @@ def _abnormal(spark: SparkSession, source: str):
 
 def abnormal_renewals(spark: SparkSession, source: str) -> DataFrame:
     """Services whose renewal ran more than 30 days past their cycle."""
-    return _abnormal(spark, source)[2].select(*CONTRACT_COLUMNS)
+    return _abnormal(spark, source)[2].select(*OUTPUT_COLUMNS)
 
 
 def abnormal_count(spark: SparkSession, source: str) -> DataFrame:

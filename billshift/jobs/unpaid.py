@@ -9,7 +9,7 @@ from billshift.jobs.common import tables, unpaid_links
 from billshift.operators import reports, unpaid, verify
 
 UNPAID_TABLES = ("services", "package_names", "package_pricing", "service_invoices", "invoices")
-CONTRACT_COLUMNS = [
+OUTPUT_COLUMNS = [
     "service_id",
     "invoice_id",
     "client_id",
@@ -28,7 +28,7 @@ def _links(spark: SparkSession, source: str) -> DataFrame:
 
 def unpaid_renewals(spark: SparkSession, source: str) -> DataFrame:
     """Every renewal link from an active selected service to an open invoice."""
-    return _links(spark, source).select(*CONTRACT_COLUMNS)
+    return _links(spark, source).select(*OUTPUT_COLUMNS)
 
 
 def unpaid_summary(spark: SparkSession, source: str) -> DataFrame:
