@@ -3,7 +3,9 @@
 Select the active services of the keyword's packages (no exclusions) that
 carry a ``server_id`` field whose number lies in the server range, shift each
 of them once by ``days``, verify against the before-image (one check per
-matching field) and publish.  An empty range changes nothing and ends
+matching field) and publish.  As in the extension run, the shift, its check,
+the audit rows and the change count come from one pass over ``services``
+joined to the per-service count of matching fields.  An empty range changes nothing and ends
 successfully.
 """
 
@@ -16,8 +18,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billshift.operators import audit, packages, scopes, verify
-from billshift.operators.adjust import compensate_services
+from billshift.functions.columns import calendar_gap, null_safe_differs, shift_days
+from billshift.operators import audit, packages, scopes
 from billshift.plans.params import CompensationParams
 from billshift.plans.steps import Steps
 from billshift.sources.storage import RunFolder
@@ -29,12 +31,44 @@ REPORT_DDL = (
 REPORT_FIELDS = ["matches", "services", "affected", "matched", "mismatched", "unlisted"]
 
 
+# Trace columns: matching server fields of the service, and its shifted date.
+FIELDS, SHIFTED = "_matching_fields", "_dr_shifted"
+
+
+def compensation_trace(services: DataFrame, scope: DataFrame, days: int) -> DataFrame:
+    """Services with their number of matching server fields and shifted date.
+
+    The scope is reduced to one row per service before it meets services,
+    so a service with several matching fields is shifted once.
+    """
+    per_service = scope.groupBy(F.col("service_id").alias("_key")).agg(F.count(F.lit(1)).alias(FIELDS))
+    rows = services.join(per_service, services["id"] == per_service["_key"], "left").drop("_key")
+    rows = rows.withColumn(FIELDS, F.coalesce(F.col(FIELDS), F.lit(0)).cast("bigint"))
+    return rows.withColumn(
+        SHIFTED, F.when(F.col(FIELDS) > 0, shift_days(F.col("date_renews"), days)).otherwise(F.col("date_renews"))
+    )
+
+
+def trace_report(trace: DataFrame, days: int) -> dict[str, Any]:
+    """Shift check per matching field, and changed services, in one aggregation."""
+    moved = calendar_gap(F.col("date_renews"), F.col(SHIFTED))
+    fields = F.col(FIELDS)
+    row = trace.agg(
+        F.sum(fields).alias("affected"),
+        F.sum(F.when(moved == days, fields).otherwise(0)).alias("matched"),
+        F.sum(F.when(moved != days, fields).otherwise(0)).alias("mismatched"),
+        F.count_if(null_safe_differs(F.col("date_renews"), F.col(SHIFTED))).alias("changed"),
+    ).first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
+
+
 @dataclass
 class CompensationRun:
     params: CompensationParams
     run_id: str | None
     packages: DataFrame
     scope: DataFrame
+    trace: DataFrame
     services: DataFrame
     audit: DataFrame
     steps: Steps
@@ -95,14 +129,23 @@ def run_compensation(
     )
     report: dict[str, Any] = counts.asDict()
 
-    if report["matches"] == 0 and folder is not None:
+    trace = steps.keep(compensation_trace(services0, scope, params.days))
+    report.update(trace_report(trace, params.days))
+    if report["matches"] == 0 and folder is not None and backup:
         # Nothing to shift: publish the backup copy instead of a new one.
-        services1 = folder.alias("services", "backup_services") if backup else steps.publish({"services": services0})["services"]
+        services1 = folder.alias("services", "backup_services")
     else:
-        services1 = steps.publish({"services": compensate_services(services0, scope, params.days)})["services"]
-    snap = verify.compensation_snapshot(scope)
-    report.update(verify.verify_shift(snap, services1, params.days).first().asDict())
-    events = audit.audit_events("SHIFT", verify.change_log(snap, services1), "service_id", "before_date", "after_date")
+        new_services = trace.select(
+            *[F.col(SHIFTED).alias(c) if c == "date_renews" else F.col(c) for c in services0.columns]
+        )
+        services1 = steps.publish({"services": new_services})["services"]
+    per_field = trace.where(F.col(FIELDS) > 0).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col(FIELDS).cast("int")))
+    )
+    changes = per_field.select(
+        F.col("id").alias("service_id"), F.col("date_renews").alias("before_date"), F.col(SHIFTED).alias("after_date")
+    )
+    events = audit.audit_events("SHIFT", changes, "service_id", "before_date", "after_date")
     audit_rows = steps.publish({"audit": events})["audit"]
     if folder is not None:
         # Published tables are read back from the run folder; the cached
@@ -113,6 +156,7 @@ def run_compensation(
         run_id=run_id,
         packages=pkgs,
         scope=scope,
+        trace=trace,
         services=services1,
         audit=audit_rows,
         steps=steps,

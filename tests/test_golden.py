@@ -141,4 +141,6 @@ def test_compensation(t):
     v = verify.verify_shift(verify.compensation_snapshot(scope), shifted, 7).first()
     assert (v["affected"], v["matched"], v["mismatched"]) == (8, 7, 0)
     run = run_compensation(t, CompensationParams(as_of=AS_OF))
-    assert run.report == {"matches": 8, "services": 7, "unlisted": 1, "affected": 8, "matched": 7, "mismatched": 0}
+    assert run.report == {
+        "matches": 8, "services": 7, "unlisted": 1, "affected": 8, "matched": 7, "mismatched": 0, "changed": 6
+    }
