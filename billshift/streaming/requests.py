@@ -32,9 +32,13 @@ class RequestApplier:
         self.initial = tables
         self.state_root = state_root
         self.as_of = as_of
+        self._open = None
 
     def _folder(self):
-        return open_run(self.spark, self.state_root, "state")
+        # Read the commit log once per process; commits update it in memory.
+        if self._open is None:
+            self._open = open_run(self.spark, self.state_root, "state")
+        return self._open
 
     def _batches(self, folder) -> list[str]:
         return sorted(n[: -len("-report")] for n in folder.commits if n.endswith("-report"))

@@ -36,9 +36,14 @@ class KeyedUpdateSink:
         self.root = root
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._open: RunFolder | None = None
 
     def _folder(self) -> RunFolder:
-        return open_run(self.spark, self.root, "sink")
+        # The commit log is read once per process; later commits update it in
+        # memory, so a batch does not re-read a log that grows with the stream.
+        if self._open is None:
+            self._open = open_run(self.spark, self.root, "sink")
+        return self._open
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         folder = self._folder()
