@@ -63,3 +63,9 @@ def package_scope_summary(spark: SparkSession, source: str) -> DataFrame:
     )
     abnormal = anomalies.abnormal_renewals(t["services"], plan_links(t))
     return reports.package_scope_summary(selected(t), eligible(t), unpaid_links(t), abnormal)
+
+
+def package_shift_preview(spark: SparkSession, source: str) -> DataFrame:
+    """Per selected package: eligible services and renewal range before and after the shift."""
+    t = tables(spark, source, "services", "package_names", "package_pricing")
+    return reports.package_shift_preview(selected(t), eligible(t), DAYS)

@@ -315,3 +315,24 @@ def approx_renewal_gap_quantiles(
     )
 
 
+
+
+def package_shift_preview(pkgs: DataFrame, eligible: DataFrame, days: int) -> DataFrame:
+    """Per selected package: eligible services and their renewal range before
+    and after a shift of ``days`` (NULL dates when a package has none)."""
+    shifted = shift_days(F.col("date_renews"), days)
+    per_package = eligible.groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("services"),
+        F.min("date_renews").alias("earliest_before"),
+        F.max("date_renews").alias("latest_before"),
+        F.min(shifted).alias("earliest_after"),
+        F.max(shifted).alias("latest_after"),
+    )
+    return pkgs.select("package_id").join(per_package, "package_id", "left").select(
+        "package_id",
+        F.coalesce(F.col("services"), F.lit(0)).cast("bigint").alias("services"),
+        "earliest_before",
+        "latest_before",
+        "earliest_after",
+        "latest_after",
+    )
