@@ -109,3 +109,8 @@ def top_clients_by_outstanding(spark: SparkSession, source: str) -> DataFrame:
 def client_credit_totals(spark: SparkSession, source: str) -> DataFrame:
     """Partial-payment credits per client and currency in both credit modes."""
     return reports.client_credit_totals(_links(spark, source))
+
+
+def credit_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Credits of the unpaid repair in both modes against the paid amounts voided."""
+    return reports.credit_reconciliation(_links(spark, source))

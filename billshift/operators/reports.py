@@ -336,3 +336,32 @@ def package_shift_preview(pkgs: DataFrame, eligible: DataFrame, days: int) -> Da
         "earliest_after",
         "latest_after",
     )
+
+
+def credit_reconciliation(unpaid: DataFrame) -> DataFrame:
+    """One row: partly paid invoices the repair voids and their paid amount,
+    against the credits granted once per invoice and once per link, and how
+    much the per-link way over-credits.  One aggregation over a tagged union."""
+    partial = unpaid.where(F.col("paid") > 0)
+    zero = F.lit(0).cast(TOTAL)
+
+    def tagged(df, slot):
+        cols = {"i": F.lit(0), "ip": zero, "c": F.lit(0), "cp": zero, "l": F.lit(0), "lp": zero}
+        count, amount = slot
+        cols[count] = F.lit(1)
+        cols[amount] = F.col("paid").cast(TOTAL)
+        return df.select(*[v.alias(k) for k, v in cols.items()])
+
+    invoices = partial.select("invoice_id", "paid").distinct()
+    once = partial.groupBy("invoice_id", "paid", "currency").agg(F.min_by("client_id", "service_id").alias("client_id"))
+    rows = tagged(invoices, ("i", "ip")).unionByName(tagged(once, ("c", "cp"))).unionByName(tagged(partial, ("l", "lp")))
+    total = rows.agg(*[F.sum(c).alias(c) for c in ("i", "ip", "c", "cp", "l", "lp")])
+    return total.select(
+        F.coalesce(F.col("i"), F.lit(0)).cast("bigint").alias("invoices"),
+        F.coalesce(F.col("ip"), zero).cast(TOTAL).alias("paid"),
+        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("credits"),
+        F.coalesce(F.col("cp"), zero).cast(TOTAL).alias("credited"),
+        F.coalesce(F.col("l"), F.lit(0)).cast("bigint").alias("link_credits"),
+        F.coalesce(F.col("lp"), zero).cast(TOTAL).alias("link_credited"),
+        (F.coalesce(F.col("lp"), zero) - F.coalesce(F.col("ip"), zero)).cast(TOTAL).alias("over_credit"),
+    )

@@ -144,3 +144,12 @@ def test_compensation(t):
     assert run.report == {
         "matches": 8, "services": 7, "unlisted": 1, "affected": 8, "matched": 7, "mismatched": 0, "changed": 6
     }
+
+
+def test_credit_reconciliation(t, pkgs):
+    from billshift.operators import reports
+
+    un = unpaid.unpaid_renewals(t.services, t.package_pricing, t.service_invoices, t.invoices, pkgs)
+    r = reports.credit_reconciliation(un).first()
+    assert (r["invoices"], r["paid"], r["credits"], r["credited"]) == (1, Decimal(10), 1, Decimal(10))
+    assert (r["link_credits"], r["link_credited"], r["over_credit"]) == (2, Decimal(20), Decimal(10))
