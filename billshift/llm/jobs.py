@@ -15,8 +15,11 @@ from billshift.llm.common import read_documents, saved
 from billshift.llm.encoding import read_definition
 from billshift.llm.exact import mark_copies
 from billshift.llm.fragments import encode_and_decode
+from billshift.llm.language_model import score_texts
+from billshift.llm.near import near_duplicates
 from billshift.llm.packing import pack, token_pieces
 from billshift.llm.pii import BASE_KINDS, find_personal_data
+from billshift.llm.sketches import compare_with_edits
 from billshift.llm.token_files import read_token_files, write_token_files
 from billshift.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 
@@ -86,3 +89,19 @@ def token_files(spark: SparkSession, source: str) -> DataFrame:
     return read_token_files(blocks, codes).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def near_copies(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates(read_documents(spark, source))
+
+
+def fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprints of each document and an edited version, with their likeness."""
+    return compare_with_edits(read_documents(spark, source))
+
+
+def language_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Log probability of each document; a seventh of the ids, chosen by checksum, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(read_documents(spark, source), held_out)
