@@ -168,7 +168,8 @@ def _confirmed(work: DataFrame, texts: DataFrame) -> DataFrame:
         yield from links(docs_in, sets)
 
     keys = ["leader", "low", "high"]
-    pieces = work.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    pieces = work.hint("merge").join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
     return map_rows(pieces, rows, "a long, b long", batch=50_000)
 
 
