@@ -49,10 +49,16 @@ def name_matches(name: Column, keyword: str | None) -> Column:
 
 
 def as_timestamp(value: str | dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal for the run's reference time."""
+    """A TIMESTAMP_NTZ literal for the run's reference time.
+
+    The value is passed as text: a Python datetime would be read in the
+    host's time zone.  Billing times have no zone, so one that has is refused.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    if value.tzinfo is not None:
+        raise ValueError(f"billing times have no time zone: {value.isoformat()}")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def shift_days(ts: Column, days: int | Column) -> Column:

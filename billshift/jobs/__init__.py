@@ -10,6 +10,7 @@ stated in SQL, lies beside the job modules as ``<job name>.sql``.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 # Standard parameters of the registered jobs.
@@ -26,7 +27,11 @@ SQL_DIR = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    sql = (SQL_DIR / f"{name}.sql").read_text()
+    if "plan_limits" in sql:
+        limits = (SQL_DIR / "shared" / "plan_limits.sql").read_text()
+        sql = re.sub("^WITH ", lambda _: "WITH " + limits, sql, count=1, flags=re.MULTILINE)
+    return sql
 
 
 def reference_sql_names() -> list[str]:

@@ -30,7 +30,7 @@ from billshift.plans.restart import run_until_complete
 from billshift.sources import publish
 from billshift.sources.schemas import BILLING_SCHEMAS
 from billshift.sources.storage import RunFolder, open_run
-from billshift.sources.tables import read_tables
+from billshift.sources.tables import read_table, read_tables
 
 
 def backup_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -185,3 +185,8 @@ def compensation_run_report(spark: SparkSession, source: str) -> DataFrame:
     t = tables(spark, source, *COMPENSATION_TABLES)
     run = run_compensation(t, compensation_params(), backup=False)
     return _released(run, run.report_frame())
+
+
+def run_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every published run with its parameters and the commit times of its tables."""
+    return reports.run_history(read_table(spark, source, "runs"), read_table(spark, source, "run_commits"))

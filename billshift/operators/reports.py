@@ -365,3 +365,35 @@ def credit_reconciliation(unpaid: DataFrame) -> DataFrame:
         F.coalesce(F.col("lp"), zero).cast(TOTAL).alias("link_credited"),
         (F.coalesce(F.col("lp"), zero) - F.coalesce(F.col("ip"), zero)).cast(TOTAL).alias("over_credit"),
     )
+
+
+RUN_TABLES = {
+    "services": "services_at",
+    "invoices": "invoices_at",
+    "account_transactions": "transactions_at",
+    "audit_log": "audit_at",
+}
+RUN_PARAMETERS = (
+    "started_at",
+    "mode",
+    "keyword",
+    "exclude_ids",
+    "server_min",
+    "server_max",
+    "days",
+    "fix_unpaid",
+    "fix_abnormal",
+)
+
+
+def run_history(runs: DataFrame, run_commits: DataFrame) -> DataFrame:
+    """One row per published run: its parameters and when each table was first committed.
+
+    A run without an audit table (``has_audit`` false) stopped early.  Records
+    that a restart repeated don't change the first time.
+    """
+    first = [F.min(F.when(F.col("table_name") == name, F.col("committed_at"))).alias(at) for name, at in RUN_TABLES.items()]
+    audited = F.max(F.col("table_name") == "audit_log").alias("has_audit")
+    published = run_commits.groupBy("run_id").agg(*first, audited)
+    started = runs.select("run_id", *RUN_PARAMETERS)
+    return published.join(started, "run_id", "left").select("run_id", *RUN_PARAMETERS, *RUN_TABLES.values(), "has_audit")

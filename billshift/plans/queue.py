@@ -100,8 +100,9 @@ def run_request_queue(
     """Apply every valid request in order, each on the tables left before.
 
     Invalid requests are recorded with their reason and skipped; with
-    ``root`` the inputs are backed up once before the first request and the
-    final services and invoices are published with the validation table.
+    ``root`` the inputs, the queue among them, are backed up once before the
+    first request, and the final services, invoices and ledger are published
+    with the validation table.
     """
     folder = None
     if root is not None:
@@ -111,7 +112,9 @@ def run_request_queue(
             {"mode": "queue", "as_of": as_of}, resume
         )
     steps = Steps(folder)
-    tables = BillingTables(steps.backup(tables))
+    copies = steps.backup({**tables, "adjust_requests": adjust_requests})
+    adjust_requests = copies.pop("adjust_requests")
+    tables = BillingTables(copies)
     validation = steps.keep(request_validation(adjust_requests))
     if folder is not None:
         validation = steps.publish({"request_validation": validation})["request_validation"]
@@ -128,6 +131,6 @@ def run_request_queue(
         entry = applied.get(request_id, {"applied": False, "changed": 0, "voided": 0})
         report.append({"request_id": request_id, **entry})
     if folder is not None:
-        final = steps.publish({"services": current["services"], "invoices": current["invoices"]})
+        final = steps.publish({name: current[name] for name in ("services", "invoices", "account_transactions")})
         current = current.replace(**final)
     return QueueRun(tables=current, validation=validation, report=report)

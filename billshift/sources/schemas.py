@@ -99,6 +99,19 @@ ADJUST_REQUESTS = _schema(
     ("submitted_by", T.StringType()),
 )
 
+RUNS = _schema(
+    ("run_id", T.LongType()),
+    ("started_at", TS),
+    *[(f.name, f.dataType) for f in ADJUST_REQUESTS.fields if f.name not in ("request_id", "requested_at", "submitted_by")],
+)
+
+RUN_COMMITS = _schema(
+    ("run_id", T.LongType()),
+    ("table_name", T.StringType()),
+    ("committed_at", TS),
+    ("row_count", T.LongType()),
+)
+
 # The eight billing tables, in the order they are loaded and backed up.
 BILLING_SCHEMAS: dict[str, T.StructType] = {
     "pricings": PRICINGS,
@@ -111,7 +124,12 @@ BILLING_SCHEMAS: dict[str, T.StructType] = {
     "account_transactions": ACCOUNT_TRANSACTIONS,
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {**BILLING_SCHEMAS, "adjust_requests": ADJUST_REQUESTS}
+ALL_SCHEMAS: dict[str, T.StructType] = {
+    **BILLING_SCHEMAS,
+    "adjust_requests": ADJUST_REQUESTS,
+    "runs": RUNS,
+    "run_commits": RUN_COMMITS,
+}
 
 
 class SchemaMismatch(ValueError):

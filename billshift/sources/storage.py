@@ -100,10 +100,8 @@ class RunFolder:
                 raise RunParametersDiffer(f"run {self.run_id} was started with {stored}")
         else:
             frame = self.spark.createDataFrame([(self.run_id, record)], "run_id string, params string")
-            try:
-                frame.coalesce(1).write.mode("errorifexists").parquet(run_path)
-            except AnalysisException as exc:
-                raise RunExists(f"run {self.run_id} already exists under {self.root}") from exc
+            # A start that was stopped during this write left no readable record; this one takes its place.
+            frame.coalesce(1).write.mode("append").parquet(run_path)
         self.commits = self._read_commits()
         return self
 

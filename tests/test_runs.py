@@ -1,13 +1,19 @@
 """Published runs: backups, refusing a used run id, restarts, merging."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from billshift.functions.columns import as_timestamp
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import run_extension
 from billshift.plans.params import CompensationParams, ExtensionParams
+from billshift.plans.queue import run_request_queue
 from billshift.plans.restart import run_until_complete
 from billshift.sources import publish
+from billshift.sources.schemas import ADJUST_REQUESTS
 from billshift.sources.storage import RunExists, RunParametersDiffer, open_run
 from billshift.sources.tables import BillingTables
 from tests import compare, fixture_a
@@ -180,3 +186,32 @@ def test_ledger_gains_each_credit_once(t, scratch):
     credited = run.transactions.where(F.col("transaction_type_id") == 4).agg(F.sum("amount")).first()[0]
     partial = run.unpaid.where(F.col("paid") > 0).select("invoice_id", "paid").distinct().agg(F.sum("paid")).first()[0]
     assert credited == partial
+
+
+def test_start_stopped_during_its_first_write_can_be_repeated(t, reference, scratch):
+    # What Spark leaves of a write that was stopped before it committed.
+    unfinished = Path(scratch, "r1", "_run", "_temporary", "0")
+    unfinished.mkdir(parents=True)
+    run = run_extension(t, PARAMS, root=scratch, run_id="r1", resume=True)
+    assert rows(run.services) == reference["services"]
+
+
+def test_reference_time_does_not_depend_on_the_hosts_zone(spark, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", "Asia/Shanghai")
+        time.tzset()
+        text = spark.range(1).select(as_timestamp(AS_OF).cast("string")).first()[0]
+    time.tzset()
+    assert text == str(AS_OF)
+    with pytest.raises(ValueError):
+        as_timestamp("2026-07-01T00:00:00+00:00")
+
+
+def test_queue_publishes_the_credits_it_grants(spark, t, scratch):
+    request = (1, None, "extend", "SLC", [3], None, None, 7, True, False, "test")
+    requests = spark.createDataFrame([request], ADJUST_REQUESTS)
+    run = run_request_queue(t, requests, AS_OF, root=scratch, run_id="q1")
+    folder = open_run(spark, scratch, "q1")
+    added = folder.read("account_transactions").count() - t["account_transactions"].count()
+    assert added > 0 and {"backup_adjust_requests", "account_transactions"} <= set(folder.commits)
+    assert run.tables["account_transactions"].count() == folder.rows("account_transactions")
