@@ -42,8 +42,8 @@ END = np.int64(0x656E64)
 BUCKETS = 4096
 FEATURES = 1 + 4 * BUCKETS
 ROUNDS = 3
-BATCH_TOKENS = 8192
-STEP = 0.3
+BATCH_TOKENS = 2048
+STEP = 0.5
 SLICES = 16
 
 
@@ -105,15 +105,19 @@ def _local_steps(weights: np.ndarray, texts: Iterable[bytes]) -> tuple[np.ndarra
                 firsts = np.flatnonzero(np.diff(rows, prepend=-1))
                 rows, times = rows[firsts], np.diff(firsts, append=len(order))
                 gradient = np.add.reduceat(error[order], firsts, axis=0)
-                squares[rows] += (gradient**2).mean(axis=1)
+                squares[rows] += (gradient**2).sum(axis=1)
                 weights[rows] += STEP * gradient / np.sqrt(squares[rows])[:, None]
                 seen[rows] += times
     return weights - start, seen
 
 
-def train_classes(texts: DataFrame) -> np.ndarray:
-    """Weights (feature, class) of the class softmax, from all of ``texts`` (doc_id, text as binary)."""
+def train_classes(texts: DataFrame, shares: np.ndarray) -> np.ndarray:
+    """Weights (feature, class) of the class softmax, from all of ``texts`` (doc_id, text as binary).
+
+    ``shares`` are the classes' shares of all tokens, from which training starts.
+    """
     weights = np.zeros((FEATURES, CLASSES), dtype=np.float32)
+    weights[0] = np.log(shares)
     edges = np.linspace(0, FEATURES, SLICES + 1).astype(int)
 
     for number in range(ROUNDS):
@@ -187,8 +191,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64(id_col, F.lit("chunk")), F.lit(chunks)).cast("int").alias("chunk"),
     )
-    weights = train_classes(texts.where(~F.col("held_out")))
-
     of_word = Window.partitionBy("word")
     counts = _chunk_counts(texts).withColumns({"count": F.sum("n").over(of_word), "first": F.min("chunk").over(of_word)})
     counts = saved(counts.where(F.col("count") > 0), "word-counts")
@@ -200,6 +202,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     all_tokens = int(seen.sum())
     log_total = float(np.log10(seen.sum() + distinct.sum() + 1))
     log_class = np.log10(seen + distinct + 1)
+    weights = train_classes(texts.where(~F.col("held_out")), (seen + 1) / (seen + 1).sum())
 
     def scored(docs_in: list, words: np.ndarray, count: np.ndarray):
         ids = iter(docs_in)

@@ -72,6 +72,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> Da
     share = sample_docs / max(1, labels.count())
     position = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
     # About ``sample_docs`` rows of two numbers, whatever the size of the tables.
+    docs = docs.select("doc_id", "text")
     return docs.join(F.broadcast(labels.where(position < share)), "doc_id").select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
     )
