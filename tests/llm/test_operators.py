@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billshift.llm import token_files
+from billshift.llm import components, token_files
 from billshift.llm.encoding import read_definition
 from billshift.llm.exact import mark_copies
 from billshift.llm.fragments import encode_and_decode
@@ -120,6 +120,17 @@ def test_near_duplicates_in_a_large_group_of_edits(spark, monkeypatch):
     assert [found[i]["component_id"] for i in range(150)] == plain_groups(edited)[1]
 
 
+def test_components_of_long_chains_take_few_rounds(spark, monkeypatch):
+    links = [(i, i + 1) for i in range(1, 300)] + [(1000, 1000 + i) for i in range(1, 50)] + [(7, 7), (2000, 2001)]
+    rounds = []
+    plain = components.saved
+    monkeypatch.setattr(components, "saved", lambda df, name: rounds.append(name) or plain(df, name))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    expected = {i: 1 for i in range(1, 301)} | {i: 1000 for i in range(1000, 1050)} | {2000: 2000, 2001: 2000}
+    assert {r["node"]: r["component"] for r in found.collect()} == expected
+    assert rounds.count("joined") < 40
+
+
 def test_fragments_equal_the_library(docs):
     path = f"{FOLDER}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
