@@ -7,18 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from billshift.jobs import AS_OF, DAYS, EXCLUDE_IDS, KEYWORD, SERVER_MAX, SERVER_MIN
 from billshift.operators import packages, scopes, unpaid
 from billshift.plans.params import CompensationParams, ExtensionParams
-from billshift.sources.storage import new_run_id, shared_root
+from billshift.sources.storage import RunFolder, new_run_id, shared_root
 from billshift.sources.tables import BillingTables, read_tables
 
-EXTENSION_TABLES = [
-    "pricings",
-    "package_names",
-    "package_pricing",
-    "services",
-    "invoices",
-    "service_invoices",
-    "account_transactions",
-]
+# The tables that decide what an extension changes; a full run also appends to the ledger.
+DECIDING_TABLES = ["pricings", "package_names", "package_pricing", "services", "invoices", "service_invoices"]
+EXTENSION_TABLES = [*DECIDING_TABLES, "account_transactions"]
 COMPENSATION_TABLES = ["package_names", "package_pricing", "services", "service_fields"]
 
 
@@ -73,5 +67,12 @@ def runs_root(spark: SparkSession) -> str:
     return shared_root(spark, "billshift-runs")
 
 
+def quarantined(rows: DataFrame, kind: str) -> DataFrame:
+    """Store rejected rows as a table of a new run folder and return them read back."""
+    spark = rows.sparkSession
+    folder = RunFolder(spark, runs_root(spark), fresh_run_id("quarantine")).open({"mode": "quarantine"}, resume=False)
+    return folder.write(kind, rows)
+
+
 def fresh_run_id(kind: str) -> str:
     return new_run_id(kind)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billshift.jobs import AS_OF
-from billshift.jobs.common import fresh_run_id, runs_root, tables
+from billshift.jobs.common import fresh_run_id, quarantined, runs_root, tables
 from billshift.operators import requests
 from billshift.plans.queue import run_request_queue
 from billshift.sources.tables import read_table
@@ -23,8 +23,10 @@ QUEUE_TABLES = (
 
 
 def request_validation(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each request may run, and the first rule it breaks."""
-    return requests.request_validation(read_table(spark, source, "adjust_requests"))
+    """Whether each request may run, and the first rule it breaks; rejected ones go to a quarantine table."""
+    given = read_table(spark, source, "adjust_requests")
+    quarantined(requests.rejected_requests(given), "rejected_requests")
+    return requests.request_validation(given)
 
 
 def _queue(spark: SparkSession, source: str, publish: bool):

@@ -2,7 +2,9 @@
 
 Parameters: keyword SLC, exclude package 3 (extension), server range 10 to
 20 (compensation), now 2026-07-01 00:00:00, days 7.  Jobs that publish write
-under the shared run folder with a fresh run id.
+under the shared run folder with a fresh run id.  The restart jobs take their
+run id from the argument or the session option ``spark.billshift.runId``, so a
+job that was stopped goes on where it was when it is started again.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from billshift.jobs import AS_OF
 from billshift.jobs.common import (
     COMPENSATION_TABLES,
+    DECIDING_TABLES,
     EXTENSION_TABLES,
     compensation_params,
     extension_params,
@@ -25,12 +28,23 @@ from billshift.jobs.common import (
 )
 from billshift.operators import anomalies, reports, scopes, unpaid
 from billshift.plans.compensation import run_compensation
-from billshift.plans.extension import run_extension
+from billshift.plans.extension import DR3 as SHIFTED
+from billshift.plans.extension import (
+    changed_dates,
+    find_changes,
+    report_frame,
+    run_extension,
+    services_at,
+    shifted_services,
+)
 from billshift.plans.restart import run_until_complete
+from billshift.plans.steps import Steps
 from billshift.sources import publish
 from billshift.sources.schemas import BILLING_SCHEMAS
 from billshift.sources.storage import RunFolder, open_run
-from billshift.sources.tables import read_table, read_tables
+from billshift.sources.tables import BillingTables, read_table, read_tables
+
+RUN_ID_OPTION = "spark.billshift.runId"
 
 
 def backup_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -74,24 +88,29 @@ def compensation_run(spark: SparkSession, source: str) -> DataFrame:
     return run_compensation(t, compensation_params(), root=runs_root(spark), run_id=fresh_run_id("compensate")).services
 
 
-def extension_run_restart(spark: SparkSession, source: str) -> DataFrame:
+def _restartable(spark: SparkSession, kind: str, run_id: str | None, start):
+    """Start a run, or go on with the one that carries the given id, until it is complete."""
+    given = run_id or spark.conf.get(RUN_ID_OPTION, None)
+    name = given or fresh_run_id(kind)
+    return run_until_complete(lambda resume: start(name, resume), resume=given is not None)
+
+
+def extension_run_restart(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
     """Extension run that is started again after a failure until complete.
 
     Each start with the same run id resumes from the last committed write;
     once the audit table is committed a further start changes nothing.
     """
-    t = tables(spark, source, *EXTENSION_TABLES)
-    root, run_id, params = runs_root(spark), fresh_run_id("extend"), extension_params()
-    run = run_until_complete(lambda resume: run_extension(t, params, root=root, run_id=run_id, resume=resume))
-    return run.services
+    t, root = tables(spark, source, *EXTENSION_TABLES), runs_root(spark)
+    start = lambda name, resume: run_extension(t, extension_params(), root=root, run_id=name, resume=resume)
+    return _restartable(spark, "extend", run_id, start).services
 
 
-def compensation_run_restart(spark: SparkSession, source: str) -> DataFrame:
+def compensation_run_restart(spark: SparkSession, source: str, run_id: str | None = None) -> DataFrame:
     """Compensation run that is started again after a failure until complete."""
-    t = tables(spark, source, *COMPENSATION_TABLES)
-    root, run_id, params = runs_root(spark), fresh_run_id("compensate"), compensation_params()
-    run = run_until_complete(lambda resume: run_compensation(t, params, root=root, run_id=run_id, resume=resume))
-    return run.services
+    t, root = tables(spark, source, *COMPENSATION_TABLES), runs_root(spark)
+    start = lambda name, resume: run_compensation(t, compensation_params(), root=root, run_id=name, resume=resume)
+    return _restartable(spark, "compensate", run_id, start).services
 
 
 def publish_run_tables(spark: SparkSession, source: str) -> DataFrame:
@@ -102,11 +121,10 @@ def publish_run_tables(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_service_changes(spark: SparkSession, source: str) -> DataFrame:
     """Merge the renewal-date changes of an extension run into services by id."""
-    t = tables(spark, source, *EXTENSION_TABLES)
-    run = run_extension(t, extension_params())
+    t, trace = _planned_extension(spark, source)
     folder = RunFolder(spark, runs_root(spark), fresh_run_id("merge")).open({"mode": "merge"}, resume=False)
-    changes = folder.write("service_changes", publish.service_changes(t["services"], run.services))
-    return _released(run, folder.write("services", publish.merge_service_changes(t["services"], changes)))
+    changes = folder.write("service_changes", changed_dates(trace))
+    return folder.write("services", publish.merge_service_changes(t["services"], changes))
 
 
 def audit_log_extension(spark: SparkSession, source: str) -> DataFrame:
@@ -120,35 +138,32 @@ def audit_log_compensation(spark: SparkSession, source: str) -> DataFrame:
     return run_compensation(t, compensation_params(), root=runs_root(spark), run_id=fresh_run_id("compensate")).audit
 
 
-def _unpublished_extension(spark: SparkSession, source: str):
-    return run_extension(tables(spark, source, *EXTENSION_TABLES), extension_params(), backup=False)
+def _planned_extension(spark: SparkSession, source: str) -> tuple[BillingTables, DataFrame]:
+    """The tables that decide an extension and its trace; nothing is computed or written yet."""
+    t = tables(spark, source, *DECIDING_TABLES)
+    return t, find_changes(t, extension_params()).trace
 
 
-def _released(run, result: DataFrame) -> DataFrame:
-    """Drop the run's cached working sets; ``result`` recomputes from lineage if needed."""
-    run.release()
-    return result
+def _eligible_after(spark: SparkSession, source: str) -> tuple[BillingTables, DataFrame]:
+    t, trace = _planned_extension(spark, source)
+    services = services_at(trace, t["services"].columns, SHIFTED)
+    return t, scopes.eligible_services(services, t["package_pricing"], selected(t), AS_OF)
 
 
 def renewal_stats_after(spark: SparkSession, source: str) -> DataFrame:
     """Count and renewal range of the eligible services after the full run."""
-    t = tables(spark, source, *EXTENSION_TABLES)
-    run = run_extension(t, extension_params(), backup=False)
-    pkgs = selected(t)
-    return _released(run, scopes.renewal_stats(scopes.eligible_services(run.services, t["package_pricing"], pkgs, AS_OF)))
+    return scopes.renewal_stats(_eligible_after(spark, source)[1])
 
 
 def renewal_listing_after(spark: SparkSession, source: str) -> DataFrame:
     """Eligible services with English names and new dates after the full run."""
-    t = tables(spark, source, *EXTENSION_TABLES)
-    run = run_extension(t, extension_params(), backup=False)
-    scope = scopes.eligible_services(run.services, t["package_pricing"], selected(t), AS_OF)
-    return _released(run, scopes.renewal_listing(scope, t["package_names"]))
+    t, scope = _eligible_after(spark, source)
+    return scopes.renewal_listing(scope, t["package_names"])
 
 
 def eligible_after_repairs(spark: SparkSession, source: str) -> DataFrame:
     """Extension scope after both repairs (no shift), with the scope before."""
-    t = tables(spark, source, *EXTENSION_TABLES)
+    t = tables(spark, source, *DECIDING_TABLES)
     links = unpaid_links(t)
     rolled = unpaid.rollback_unpaid_renewals(t["services"], links)
     repaired = anomalies.repair_abnormal_renewals(rolled, plan_links(t))
@@ -164,27 +179,27 @@ def eligible_after_repairs(spark: SparkSession, source: str) -> DataFrame:
 
 def unlisted_changed_services(spark: SparkSession, source: str) -> DataFrame:
     """Services the run shifts that its English listing leaves out."""
-    t = tables(spark, source, *EXTENSION_TABLES)
-    run = run_extension(t, extension_params(), backup=False)
-    shifted = run.eligible.select("service_id", "package_id").join(
-        run.services.select(F.col("id").alias("service_id"), "date_renews"), "service_id"
-    )
-    return _released(
-        run, reports.unlisted_services(shifted, t["package_names"]).select("service_id", "package_id", "date_renews")
-    )
+    t, trace = _planned_extension(spark, source)
+    unlisted = reports.unlisted_services(shifted_services(trace), t["package_names"])
+    return unlisted.select("service_id", "package_id", "date_renews")
 
 
 def extension_run_report(spark: SparkSession, source: str) -> DataFrame:
     """Step totals of a full extension run as one row."""
-    run = _unpublished_extension(spark, source)
-    return _released(run, run.report_frame())
+    params, steps = extension_params(), Steps()
+    try:
+        found = find_changes(tables(spark, source, *DECIDING_TABLES), params, steps.keep)
+        return report_frame(spark, found.totals(params))
+    finally:
+        steps.release()
 
 
 def compensation_run_report(spark: SparkSession, source: str) -> DataFrame:
     """Totals of a compensation run as one row."""
     t = tables(spark, source, *COMPENSATION_TABLES)
     run = run_compensation(t, compensation_params(), backup=False)
-    return _released(run, run.report_frame())
+    run.release()
+    return run.report_frame()
 
 
 def run_history(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,8 @@ by the (group, value) pair, so no hot group is gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,21 +118,24 @@ def orphan_rows(tables, relation: str) -> DataFrame:
     raise KeyError(relation)
 
 
-def orphan_references(tables) -> DataFrame:
-    """Per relation: orphan rows (repeats counted) and distinct orphan values."""
-    parts = []
-    for name, _child, ccol, _parent, _pcol in RELATIONS:
-        parts.append(
-            orphan_rows(tables, name).agg(
-                F.lit(name).alias("relation"),
-                F.count(F.lit(1)).alias("orphan_rows"),
-                F.count_distinct(ccol).alias("orphan_values"),
-            )
+def all_orphans(tables) -> DataFrame:
+    """The orphan rows of every relation: relation, the reference without a parent, and the row as JSON."""
+    parts = [
+        orphan_rows(tables, name).select(
+            F.lit(name).alias("relation"), F.col(column).cast("bigint").alias("reference"), F.to_json(F.struct("*")).alias("row")
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        for name, _child, column, _parent, _key in RELATIONS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_references(orphans: DataFrame) -> DataFrame:
+    """Per relation, zeros included: orphan rows (repeats counted) and distinct orphan values."""
+    relations = orphans.sparkSession.createDataFrame([(r[0],) for r in RELATIONS], "relation string")
+    counts = orphans.groupBy("relation").agg(
+        F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("reference").alias("orphan_values")
+    )
+    return relations.join(counts, "relation", "left").na.fill(0)
 
 
 def duplicate_links(service_invoices: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ def distinct_requests(adjust_requests: DataFrame) -> DataFrame:
     return adjust_requests.dropDuplicates()
 
 
-def request_validation(adjust_requests: DataFrame) -> DataFrame:
-    """Per request: valid, and the first failing rule as the reason.
+def checked_requests(adjust_requests: DataFrame) -> DataFrame:
+    """Requests with all their columns, and the first failing rule as ``reason`` (NULL if valid).
 
     The keyword is never a reason: NULL or empty means the default keyword.
     """
@@ -32,9 +32,17 @@ def request_validation(adjust_requests: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("days") == 0, F.lit(False)), F.lit(ZERO_DAYS))
         .when(F.coalesce(bad_range, F.lit(False)), F.lit(BAD_RANGE))
     )
-    return distinct_requests(adjust_requests).select(
-        "request_id", reason.isNull().alias("valid"), reason.alias("reason")
-    )
+    return distinct_requests(adjust_requests).withColumn("reason", reason)
+
+
+def request_validation(adjust_requests: DataFrame) -> DataFrame:
+    """Per request: whether it is valid, and if not the reason."""
+    return checked_requests(adjust_requests).select("request_id", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def rejected_requests(adjust_requests: DataFrame) -> DataFrame:
+    """The invalid requests, as given, with the reason."""
+    return checked_requests(adjust_requests).where("reason IS NOT NULL")
 
 
 def valid_requests(adjust_requests: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Select the active services of the keyword's packages (no exclusions) that
 carry a ``server_id`` field whose number lies in the server range, shift each
-of them once by ``days``, verify against the before-image (one check per
-matching field) and publish.  As in the extension run, the shift, its check,
+of them once by ``days``, publish, and verify what was written against the
+before-image (one check per matching field).  As in the extension run, the shift, its check,
 the audit rows and the change count come from one pass over ``services``
 joined to the per-service count of matching fields.  An empty range changes nothing and ends
 successfully.
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billshift.functions.columns import calendar_gap, null_safe_differs, shift_days
@@ -62,6 +62,32 @@ def trace_report(trace: DataFrame, days: int) -> dict[str, Any]:
     return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
+def verify_stored(trace: DataFrame, stored: DataFrame, days: int) -> dict[str, int]:
+    """Check the shift, once per matching field, on a services table read back after it was written.
+
+    A service that lost its renewal date or its row in the write is mismatched;
+    one that had no date before is neither matched nor mismatched.
+    """
+    touched = trace.where(F.col(FIELDS) > 0).select("id", "date_renews", FIELDS)
+    found = stored.select(F.col("id").alias("_sid"), F.col("date_renews").alias("_stored"))
+    shifted = F.coalesce(calendar_gap(F.col("date_renews"), F.col("_stored")) == days, F.lit(False))
+    had_date = F.col("date_renews").isNotNull()
+    row = (
+        touched.join(found, touched["id"] == found["_sid"], "left")
+        .agg(
+            F.sum(F.when(shifted, F.col(FIELDS)).otherwise(0)).alias("matched"),
+            F.sum(F.when(had_date & ~shifted, F.col(FIELDS)).otherwise(0)).alias("mismatched"),
+        )
+        .first()
+    )
+    return {name: int(value or 0) for name, value in row.asDict().items()}
+
+
+def report_frame(spark: SparkSession, report: dict[str, Any]) -> DataFrame:
+    """The totals as one row."""
+    return spark.createDataFrame([tuple(report.get(k) for k in REPORT_FIELDS)], REPORT_DDL)
+
+
 @dataclass
 class CompensationRun:
     params: CompensationParams
@@ -75,8 +101,7 @@ class CompensationRun:
     report: dict[str, Any] = field(default_factory=dict)
 
     def report_frame(self) -> DataFrame:
-        row = tuple(self.report.get(k) for k in REPORT_FIELDS)
-        return self.services.sparkSession.createDataFrame([row], REPORT_DDL)
+        return report_frame(self.services.sparkSession, self.report)
 
     def release(self) -> None:
         self.steps.release()
@@ -102,12 +127,11 @@ def run_compensation(
     if backup:
         tables = BillingTables(steps.backup(tables))
 
-    pkgs = steps.keep(packages.match_packages(tables["package_names"], params.search))
-    if pkgs.isEmpty():
-        raise packages.NoPackagesSelected(f"keyword {params.search!r} matches no package")
-
     services0 = tables["services"]
-    scope = steps.keep(
+    finished = folder is not None and folder.done("audit")
+    keep = (lambda df: df) if finished else steps.keep
+    pkgs = keep(packages.match_packages(tables["package_names"], params.search))
+    scope = keep(
         scopes.server_range_services(
             services0,
             tables["package_pricing"],
@@ -117,40 +141,38 @@ def run_compensation(
             params.server_max,
         )
     )
-    names = scopes.english_names(tables["package_names"]).select("package_id").distinct()
-    counts = (
-        scope.join(names.withColumn("_named", F.lit(True)), "package_id", "left")
-        .agg(
+    trace = keep(compensation_trace(services0, scope, params.days))
+    if finished:
+        # Everything is written: read it back; the findings are computed only if someone reads them.
+        services1, audit_rows = folder.read("services"), folder.read("audit")
+        report = folder.read("report").first().asDict()
+    else:
+        if pkgs.isEmpty():
+            steps.release()
+            raise packages.NoPackagesSelected(f"keyword {params.search!r} matches no package")
+        names = scopes.english_names(tables["package_names"]).select("package_id").distinct()
+        counts = scope.join(names.withColumn("_named", F.lit(True)), "package_id", "left").agg(
             F.count(F.lit(1)).alias("matches"),
             F.count_distinct("service_id").alias("services"),
             F.count_if(F.col("_named").isNull()).alias("unlisted"),
         )
-        .first()
-    )
-    report: dict[str, Any] = counts.asDict()
-
-    trace = steps.keep(compensation_trace(services0, scope, params.days))
-    report.update(trace_report(trace, params.days))
-    if report["matches"] == 0 and folder is not None and backup:
-        # Nothing to shift: publish the backup copy instead of a new one.
-        services1 = folder.alias("services", "backup_services")
-    else:
-        new_services = trace.select(
-            *[F.col(SHIFTED).alias(c) if c == "date_renews" else F.col(c) for c in services0.columns]
-        )
-        services1 = steps.publish({"services": new_services})["services"]
-    per_field = trace.where(F.col(FIELDS) > 0).withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(1), F.col(FIELDS).cast("int")))
-    )
-    changes = per_field.select(
-        F.col("id").alias("service_id"), F.col("date_renews").alias("before_date"), F.col(SHIFTED).alias("after_date")
-    )
-    events = audit.audit_events("SHIFT", changes, "service_id", "before_date", "after_date")
-    audit_rows = steps.publish({"audit": events})["audit"]
-    if folder is not None:
-        # Published tables are read back from the run folder; the cached
-        # working sets are no longer needed (frames built on them recompute).
-        steps.release()
+        report = {**counts.first().asDict(), **trace_report(trace, params.days)}
+        if report["matches"] == 0 and folder is not None and backup:
+            # Nothing to shift: publish the backup copy instead of a new one.
+            services1 = folder.alias("services", "backup_services")
+        else:
+            new_services = trace.select(
+                *[F.col(SHIFTED).alias(c) if c == "date_renews" else F.col(c) for c in services0.columns]
+            )
+            services1 = steps.publish({"services": new_services})["services"]
+        if folder is not None:
+            report.update(verify_stored(trace, services1, params.days))
+            steps.publish({"report": report_frame(folder.spark, report)})
+        audit_rows = steps.publish({"audit": _shift_events(trace)})["audit"]
+        if folder is not None:
+            # Published tables are read back from the run folder; the cached
+            # working sets are no longer needed (frames built on them recompute).
+            steps.release()
     return CompensationRun(
         params=params,
         run_id=run_id,
@@ -162,3 +184,13 @@ def run_compensation(
         steps=steps,
         report=report,
     )
+
+
+def _shift_events(trace: DataFrame) -> DataFrame:
+    per_field = trace.where(F.col(FIELDS) > 0).withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.col(FIELDS).cast("int")))
+    )
+    changes = per_field.select(
+        F.col("id").alias("service_id"), F.col("date_renews").alias("before_date"), F.col(SHIFTED).alias("after_date")
+    )
+    return audit.audit_events("SHIFT", changes, "service_id", "before_date", "after_date")

@@ -7,9 +7,10 @@ Order of work, each step seeing the result of the step before:
    payments, void their invoices, roll the renewal dates back;
 3. run-ahead repair (optional): reset renewal dates that ran past their
    cycle, judged on the dates left by step 2;
-4. shift every eligible renewal date, eligibility judged after the repairs,
-   and verify the shift against its before-image;
-5. publish services, invoices and the ledger, then the audit table last.
+4. shift every eligible renewal date, eligibility judged after the repairs;
+5. publish services, invoices and the ledger, verify every step on the
+   services table as it was written, then store the step totals and, last,
+   the audit table.
 
 Steps 2 to 4 change only ``date_renews``, so they are computed in one pass
 over ``services``: the *trace* holds, per service, the date after each step
@@ -24,7 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billshift.functions.columns import calendar_gap, cycle_limit, null_safe_differs, shift_days
@@ -102,11 +103,101 @@ def extension_trace(
     )
 
 
+@dataclass
+class Findings:
+    """What an extension changes: selected packages, unpaid links and the trace."""
+
+    packages: DataFrame
+    unpaid: DataFrame | None
+    trace: DataFrame
+
+    def totals(self, params: ExtensionParams) -> dict[str, Any]:
+        """The total of every step; an empty package selection fails."""
+        report: dict[str, Any] = dict.fromkeys(REPORT_FIELDS)
+        report["packages"] = self.packages.count()
+        if report["packages"] == 0:
+            raise packages.NoPackagesSelected(f"keyword {params.search!r} leaves no package")
+        if self.unpaid is not None:
+            partial = F.col("paid") > 0
+            credits = F.count_if(partial) if params.per_link_credits else F.count_distinct(F.when(partial, F.col("invoice_id")))
+            summary = self.unpaid.agg(
+                F.count(F.lit(1)).alias("unpaid"),
+                F.count_if(partial).alias("partial"),
+                F.count_if(F.col("date_last_renewed").isNotNull()).alias("fixable"),
+                credits.alias("credits"),
+                F.count_distinct("invoice_id").alias("voided"),
+            )
+            report.update(summary.first().asDict())
+        report.update(trace_report(self.trace, params))
+        if not params.fix_unpaid:
+            report["rolled_back"] = report["unpaid_matched"] = None
+        if not params.fix_abnormal:
+            report["abnormal"] = report["abnormal_matched"] = None
+        return report
+
+
+def find_changes(
+    tables: BillingTables, params: ExtensionParams, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> Findings:
+    """Declare what the extension changes in ``tables``; nothing is computed yet.
+
+    ``keep`` is applied to each working set that several later steps read.
+    """
+    pkgs = keep(packages.select_packages(tables["package_names"], params.search, params.exclude_ids))
+    services, pricing = tables["services"], tables["package_pricing"]
+    if params.fix_abnormal:
+        plan_links = scopes.selected_links(pricing, pkgs, tables["pricings"])
+    else:
+        plan_links = scopes.selected_links(pricing, pkgs)
+    links = None
+    if params.fix_unpaid:
+        links = keep(unpaid.unpaid_renewals(services, pricing, tables["service_invoices"], tables["invoices"], pkgs))
+    return Findings(pkgs, links, keep(extension_trace(services, plan_links, links, params)))
+
+
+def changed_dates(trace: DataFrame) -> DataFrame:
+    """id and new date_renews of the services whose renewal date the extension changes."""
+    return trace.where(null_safe_differs(F.col(DR0), F.col(DR3))).select("id", F.col(DR3).alias("date_renews"))
+
+
+def shifted_services(trace: DataFrame) -> DataFrame:
+    """service_id, package_id and new date_renews of the services that the last step shifts."""
+    return trace.where(F.col(ELIGIBLE)).select(
+        F.col("id").alias("service_id"), "package_id", F.col(DR3).alias("date_renews")
+    )
+
+
 def services_at(trace: DataFrame, columns: list[str], renews: str) -> DataFrame:
     """The services table with ``date_renews`` taken from a trace column."""
     return trace.select(*[F.col(renews).alias(c) if c == DR0 else F.col(c) for c in columns])
 
 
+def verify_stored(trace: DataFrame, stored: DataFrame, days: int) -> dict[str, int]:
+    """Check each step on a services table read back after it was written.
+
+    The trace holds the before-images.  A repaired service must carry its last
+    renewal date, moved on by ``days`` if it was shifted as well; a shifted one
+    must lie exactly ``days`` after its date before the shift.  A shifted
+    service without a stored date counts as mismatched.
+    """
+    touched = trace.where((F.col(LINKS) > 0) | F.col(ABNORMAL) | F.col(ELIGIBLE))
+    found = stored.select(F.col("id").alias("_sid"), F.col("date_renews").alias("_stored"))
+    dlr, el = F.col("date_last_renewed"), F.col(ELIGIBLE)
+    reset = F.col("_stored") == F.when(el, shift_days(dlr, days)).otherwise(dlr)
+    shifted = F.coalesce(calendar_gap(F.col(DR2), F.col("_stored")) == days, F.lit(False))
+    row = (
+        touched.join(found, touched["id"] == found["_sid"], "left")
+        .agg(
+            F.sum(F.when(reset, F.col(LINKS)).otherwise(0)).alias("unpaid_matched"),
+            F.count_if(F.col(ABNORMAL) & reset).alias("abnormal_matched"),
+            F.count_if(el & shifted).alias("matched"),
+            F.count_if(el & ~shifted).alias("mismatched"),
+        )
+        .first()
+    )
+    return {name: int(value or 0) for name, value in row.asDict().items()}
+
+
 def trace_report(trace: DataFrame, params: ExtensionParams) -> dict[str, Any]:
     """Every per-service step total in one aggregation over the trace."""
     dlr = F.col("date_last_renewed")
@@ -137,6 +228,29 @@ def _events(trace: DataFrame, event: str, flag: Column, before: str, after: str)
     return audit.audit_events(event, rows, *CHANGE)
 
 
+def _audit_events(found: Findings, params: ExtensionParams) -> list[DataFrame]:
+    trace = found.trace
+    events = [audit.audit_events("PACKAGE", found.packages, "package_id")]
+    if params.fix_unpaid:
+        events.append(audit.audit_events("UNPAID", found.unpaid, "service_id", "invoice_id"))
+        # One UNPAID_FIX row per snapshot row, i.e. per unpaid link.
+        per_link = trace.where(F.col(LINKS) > 0).withColumn(
+            "_copy", F.explode(F.array_repeat(F.lit(1), F.col(LINKS).cast("int")))
+        )
+        events.append(_events(per_link, "UNPAID_FIX", F.lit(True), DR0, DR1))
+    if params.fix_abnormal:
+        abnormal = trace.where(F.col(ABNORMAL)).select(F.col("id").alias("service_id"))
+        events.append(audit.audit_events("ABNORMAL", abnormal, "service_id"))
+        events.append(_events(trace, "ABNORMAL_FIX", F.col(ABNORMAL), DR1, DR2))
+    events.append(_events(trace, "SHIFT", F.col(ELIGIBLE), DR2, DR3))
+    return events
+
+
+def report_frame(spark: SparkSession, report: dict[str, Any]) -> DataFrame:
+    """The step totals as one row."""
+    return spark.createDataFrame([tuple(report.get(k) for k in REPORT_FIELDS)], REPORT_DDL)
+
+
 @dataclass
 class ExtensionRun:
     """What an extension run produced.
@@ -192,10 +306,6 @@ class ExtensionRun:
             "package_id",
         )
 
-    def report_frame(self) -> DataFrame:
-        row = tuple(self.report.get(k) for k in REPORT_FIELDS)
-        return self.services.sparkSession.createDataFrame([row], REPORT_DDL)
-
     def release(self) -> None:
         """Drop the run's persisted working sets."""
         self.steps.release()
@@ -217,7 +327,8 @@ def run_extension(
     are committed as they are written, and the audit table is written last
     as the completion mark.  A run id that exists fails unless ``resume`` is
     set; a resumed run reads committed tables back and redoes only the rest,
-    so no date is shifted twice and no credit is appended twice.
+    so no date is shifted twice and no credit is appended twice.  Starting a
+    complete run again reads its tables back and computes nothing.
     """
     params.validate()
     folder = None
@@ -228,83 +339,53 @@ def run_extension(
     steps = Steps(folder, after_write)
     if backup:
         tables = BillingTables(steps.backup(tables))
-    report: dict[str, Any] = {}
-
-    pkgs = steps.keep(
-        packages.select_packages(tables["package_names"], params.search, params.exclude_ids)
-    )
-    report["packages"] = pkgs.count()
-    if report["packages"] == 0:
-        raise packages.NoPackagesSelected(f"keyword {params.search!r} leaves no package")
-
-    services0 = tables["services"]
-    pp = tables["package_pricing"]
-    if params.fix_abnormal:
-        plan_links = scopes.selected_links(pp, pkgs, tables["pricings"])
+    columns = list(tables["services"].columns)
+    ledger = tables.get("account_transactions")
+
+    if folder is not None and folder.done("audit"):
+        # The run is complete: read its tables back; its findings are computed only if someone reads them.
+        found = find_changes(tables, params)
+        out = {name: folder.read(name) for name in ("services", "invoices", "account_transactions") if folder.done(name)}
+        credits = None
+        if params.fix_unpaid:
+            credits = out["account_transactions"].join(ledger.select("id"), "id", "left_anti")
+        report = folder.read("report").first().asDict()
+        audit_rows = folder.read("audit")
     else:
-        plan_links = scopes.selected_links(pp, pkgs)
-    events = [audit.audit_events("PACKAGE", pkgs, "package_id")]
-
-    invoices = tables.get("invoices")
-    transactions = tables.get("account_transactions")
-    unpaid_links = credits = None
-    published: dict[str, DataFrame] = {}
-    if params.fix_unpaid:
-        unpaid_links = steps.keep(
-            unpaid.unpaid_renewals(services0, pp, tables["service_invoices"], invoices, pkgs)
-        )
-        summary = unpaid_links.agg(
-            F.count(F.lit(1)).alias("unpaid"),
-            F.count_if(F.col("paid") > 0).alias("partial"),
-            F.count_if(F.col("date_last_renewed").isNotNull()).alias("fixable"),
-            F.count_distinct("invoice_id").alias("voided"),
-        ).first()
-        report.update(summary.asDict())
-        start_id = unpaid.max_transaction_id(transactions)
-        credits = steps.keep(
-            unpaid.refund_partial_payments(unpaid_links, params.as_of, start_id, per_link=params.per_link_credits)
-        )
-        report["credits"] = credits.count()
-        published["invoices"] = unpaid.void_invoices(invoices, unpaid_links)
-        published["account_transactions"] = unpaid.append_credits(transactions, credits)
-        events.append(audit.audit_events("UNPAID", unpaid_links, "service_id", "invoice_id"))
-
-    trace = steps.keep(extension_trace(services0, plan_links, unpaid_links, params))
-    report.update(trace_report(trace, params))
-    if not params.fix_unpaid:
-        for k in ("unpaid", "partial", "fixable", "credits", "voided", "rolled_back", "unpaid_matched"):
-            report[k] = None
-    if not params.fix_abnormal:
-        report["abnormal"] = report["abnormal_matched"] = None
-
-    if params.fix_unpaid:
-        # One UNPAID_FIX row per snapshot row, i.e. per unpaid link.
-        per_link = trace.where(F.col(LINKS) > 0).withColumn(
-            "_copy", F.explode(F.array_repeat(F.lit(1), F.col(LINKS).cast("int")))
-        )
-        events.append(_events(per_link, "UNPAID_FIX", F.lit(True), DR0, DR1))
-    if params.fix_abnormal:
-        events.append(audit.audit_events("ABNORMAL", trace.where(F.col(ABNORMAL)).select(F.col("id").alias("service_id")), "service_id"))
-        events.append(_events(trace, "ABNORMAL_FIX", F.col(ABNORMAL), DR1, DR2))
-    events.append(_events(trace, "SHIFT", F.col(ELIGIBLE), DR2, DR3))
-
-    columns = list(services0.columns)
-    published["services"] = services_at(trace, columns, DR3)
-    out = steps.publish(published)
-    audit_rows = steps.publish({"audit": audit.audit_log(*events)})["audit"]
-    if folder is not None:
-        # Published tables are read back from the run folder; the cached
-        # working sets are no longer needed (frames built on them recompute).
-        steps.release()
+        found = find_changes(tables, params, steps.keep)
+        try:
+            report = found.totals(params)
+        except packages.NoPackagesSelected:
+            steps.release()
+            raise
+        published = {"services": services_at(found.trace, columns, DR3)}
+        credits = None
+        if params.fix_unpaid:
+            start_id = unpaid.max_transaction_id(ledger)
+            credits = steps.keep(
+                unpaid.refund_partial_payments(found.unpaid, params.as_of, start_id, per_link=params.per_link_credits)
+            )
+            published["invoices"] = unpaid.void_invoices(tables["invoices"], found.unpaid)
+            published["account_transactions"] = unpaid.append_credits(ledger, credits)
+        out = steps.publish(published)
+        if folder is not None:
+            checks = verify_stored(found.trace, out["services"], params.days)
+            report.update({name: n for name, n in checks.items() if report[name] is not None})
+            steps.publish({"report": report_frame(folder.spark, report)})
+        audit_rows = steps.publish({"audit": audit.audit_log(*_audit_events(found, params))})["audit"]
+        if folder is not None:
+            # Published tables are read back from the run folder; the cached
+            # working sets are no longer needed (frames built on them recompute).
+            steps.release()
     return ExtensionRun(
         params=params,
         run_id=run_id,
-        packages=pkgs,
-        trace=trace,
+        packages=found.packages,
+        trace=found.trace,
         services=out["services"],
-        invoices=out.get("invoices", invoices),
-        transactions=out.get("account_transactions", transactions),
-        unpaid=unpaid_links,
+        invoices=out.get("invoices", tables.get("invoices")),
+        transactions=out.get("account_transactions", ledger),
+        unpaid=found.unpaid,
         credits=credits,
         audit=audit_rows,
         service_columns=columns,

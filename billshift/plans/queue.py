@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 
 from billshift.operators.packages import NoPackagesSelected
-from billshift.operators.requests import request_validation, valid_requests
+from billshift.operators.requests import rejected_requests, request_validation, valid_requests
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import run_extension
 from billshift.plans.params import DEFAULT_AS_OF, CompensationParams, ExtensionParams
@@ -115,9 +115,10 @@ def run_request_queue(
     copies = steps.backup({**tables, "adjust_requests": adjust_requests})
     adjust_requests = copies.pop("adjust_requests")
     tables = BillingTables(copies)
-    validation = steps.keep(request_validation(adjust_requests))
+    validation = request_validation(adjust_requests)
     if folder is not None:
-        validation = steps.publish({"request_validation": validation})["request_validation"]
+        steps.publish({"request_validation": validation, "rejected_requests": rejected_requests(adjust_requests)})
+        validation = folder.read("request_validation")
     queue = valid_requests(adjust_requests).collect()
     validation_rows = validation.collect()
     decided = {r["request_id"]: r for r in validation_rows}

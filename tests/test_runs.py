@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billshift.functions.columns import as_timestamp
+from billshift.jobs import quality, requests, runs
+from billshift.plans import compensation, extension
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import run_extension
 from billshift.plans.params import CompensationParams, ExtensionParams
@@ -17,6 +19,7 @@ from billshift.sources.schemas import ADJUST_REQUESTS
 from billshift.sources.storage import RunExists, RunParametersDiffer, open_run
 from billshift.sources.tables import BillingTables
 from tests import compare, fixture_a
+from tests.conftest import source
 from tests.fixture_a import AS_OF
 
 PARAMS = ExtensionParams(exclude_ids=(3,), as_of=AS_OF)
@@ -215,3 +218,45 @@ def test_queue_publishes_the_credits_it_grants(spark, t, scratch):
     added = folder.read("account_transactions").count() - t["account_transactions"].count()
     assert added > 0 and {"backup_adjust_requests", "account_transactions"} <= set(folder.commits)
     assert run.tables["account_transactions"].count() == folder.rows("account_transactions")
+
+
+def test_verification_reads_what_was_written(spark, t, scratch):
+    run = run_extension(t, PARAMS, root=scratch, run_id="r1")
+    stored = open_run(spark, scratch, "r1").read("report").first().asDict()
+    assert stored == {name: run.report[name] for name in stored}
+    assert stored["mismatched"] == 0 and stored["matched"] == stored["affected"] > 0
+    one = run.eligible.first()["service_id"]
+    late = F.when(F.col("id") == one, F.col("date_renews") + F.expr("INTERVAL 1 DAY")).otherwise(F.col("date_renews"))
+    checks = extension.verify_stored(run.trace, run.services.withColumn("date_renews", late), PARAMS.days)
+    assert (checks["mismatched"], checks["matched"]) == (1, stored["matched"] - 1)
+    lost = extension.verify_stored(run.trace, run.services.where(F.col("id") != one), PARAMS.days)
+    assert lost["mismatched"] == 1
+
+
+def test_compensation_verification_reads_what_was_written(t, scratch):
+    run = run_compensation(t, CompensationParams(as_of=AS_OF), root=scratch, run_id="c1")
+    unchanged = compensation.verify_stored(run.trace, t.services, run.params.days)
+    assert unchanged == {"matched": 0, "mismatched": run.report["matched"]}
+    assert run.report["mismatched"] == 0
+
+
+def test_restart_jobs_go_on_with_a_given_run(spark):
+    for job, run_id in ((runs.extension_run_restart, "again-e"), (runs.compensation_run_restart, "again-c")):
+        first = job(spark, source("sf0.001"), run_id=run_id)
+        log = f"{runs.runs_root(spark)}/{run_id}/_commits"
+        written = spark.read.parquet(log).count()
+        second = job(spark, source("sf0.001"), run_id=run_id)
+        assert spark.read.parquet(log).count() == written
+        assert second.inputFiles() == first.inputFiles()
+
+
+def test_rejected_rows_are_stored(spark, monkeypatch):
+    stored = {}
+    for module in (quality, requests):
+        plain = module.quarantined
+        monkeypatch.setattr(module, "quarantined", lambda rows, kind: stored.setdefault(kind, plain(rows, kind)))
+    counts = quality.orphan_references(spark, source("odd")).collect()
+    found = {r["relation"]: r["count"] for r in stored["orphans"].groupBy("relation").count().collect()}
+    assert found == {r["relation"]: r["orphan_rows"] for r in counts if r["orphan_rows"]} != {}
+    invalid = requests.request_validation(spark, source("odd")).where("NOT valid").select("request_id", "reason")
+    assert rows(stored["rejected_requests"].select("request_id", "reason")) == rows(invalid) != []
