@@ -53,7 +53,7 @@ def refund_partial_payments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def refund_partial_payments_per_link(spark: SparkSession, source: str) -> DataFrame:
-    """One credit per partly paid unpaid link, as the original tool did."""
+    """One credit per partly paid unpaid link."""
     return _credits(spark, source, per_link=True)
 
 

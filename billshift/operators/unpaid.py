@@ -124,7 +124,7 @@ def refund_partial_payments(
 
     By default each partly paid invoice is credited once, to the client of
     its lowest in-scope service id.  ``per_link=True`` credits once per link,
-    as the original tool did, so a shared invoice is credited several times.
+    so a shared invoice is credited several times.
     New ids follow ``start_id`` in invoice order.
     """
     partial = unpaid.where(F.col("paid") > 0)
