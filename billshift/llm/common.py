@@ -55,6 +55,14 @@ def range_bucket(df: DataFrame, column: str, buckets: int) -> Column:
     return F.when(value.isNull(), F.lit(-1)).otherwise(found)
 
 
+def sample_labels(labels: DataFrame, label: str, merge: Callable[[str], Column], rows: int) -> DataFrame:
+    """About ``rows`` ids with their label, chosen by a hash of the id; ``merge`` settles repeated ids."""
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(merge(label).alias(label))
+    share = rows / max(1, labels.count())
+    position = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
+    return labels.where(position < share)
+
+
 _shipped: set[str] = set()
 
 

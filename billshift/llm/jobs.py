@@ -19,6 +19,7 @@ from billshift.llm.language_model import score_texts
 from billshift.llm.near import near_duplicates
 from billshift.llm.packing import pack, token_pieces
 from billshift.llm.pii import BASE_KINDS, find_personal_data
+from billshift.llm.quality import GOOD_FROM, score_quality, train_quality
 from billshift.llm.sketches import compare_with_edits
 from billshift.llm.token_files import read_token_files, write_token_files
 from billshift.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
@@ -76,6 +77,23 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Quality of each document; a fifth of the ids, chosen by checksum, is held out from the labels learned from."""
+    docs = read_documents(spark, source)
+    labels = spark.read.parquet(f"{source.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    good = F.col("score") >= GOOD_FROM
+    return score_quality(docs, train_quality(docs, labels.where(~held_out))).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        good.cast("int").alias("predicted"),
+        good.alias("kept"),
+        "text_score",
+        "page_score",
+    )
+
+
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """The place of each token piece of the documents in sequences of 2048 tokens."""
     pieces = token_pieces(read_documents(spark, source), tokenizer("byte_bpe_50k.json"))

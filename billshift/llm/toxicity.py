@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billshift.llm.common import map_rows
+from billshift.llm.common import map_rows, sample_labels
 
 SAMPLE_DOCS = 20_000
 MAX_CUES = 5_000
@@ -68,12 +68,10 @@ class ToxicityModel:
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, sample_docs: int) -> DataFrame:
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = sample_docs / max(1, labels.count())
-    position = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
+    labels = sample_labels(labels, "toxic", F.max, sample_docs)
     # About ``sample_docs`` rows of two numbers, whatever the size of the tables.
     docs = docs.select("doc_id", "text")
-    return docs.join(F.broadcast(labels.where(position < share)), "doc_id").select(
+    return docs.join(F.broadcast(labels), "doc_id").select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")
     )
 

@@ -21,6 +21,7 @@ from billshift.llm.language_model import score_texts
 from billshift.llm.near import near_duplicates
 from billshift.llm.packing import pack, plan_sequences, token_pieces
 from billshift.llm.pii import find_personal_data, masked_text, passes_mod97, personal_spans
+from billshift.llm.quality import score_quality, train_quality
 from billshift.llm.sketches import compare_with_edits
 from billshift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm import documents
@@ -56,6 +57,7 @@ def test_empty_tables_stay_empty(spark, docs):
         near_duplicates(empty),
         find_personal_data(empty),
         score_toxicity(empty, train_toxicity(empty, labels)),
+        score_quality(empty, train_quality(empty, labels.withColumn("quality", F.col("toxic")))),
         encode_and_decode(empty, read_definition(f"{FOLDER}/word_bpe_49k.json")),
         pack(token_pieces(empty, definition)),
         token_files.read_token_files(*token_files.write_token_files(empty, definition)),
@@ -272,3 +274,32 @@ def test_fingerprints(docs):
         assert row["near_edited"] == pytest.approx(alike(passages(text), passages(edited)))
         assert row["near_next"] == pytest.approx(alike(passages(text), passages(following)))
     assert len({found[i]["fingerprint"] for i in (0, 1)}) == 1
+
+
+def test_quality_views_teach_each_other(spark, docs):
+    import random
+
+    rng = random.Random(8)
+    texts, good = [], []
+    for i in range(900):
+        text = documents.sentence(rng, 80)
+        good.append(i % 3 > 0)
+        if i % 3 == 0:
+            text = "".join(w + "$$ " for w in text.split()) if i % 2 else " ".join([text.split()[0]] * 80)
+        texts.append(text)
+    pages = documents.table(spark, texts).withColumn("source", F.lit(None).cast("string"))
+    labels = spark.createDataFrame([(i, int(good[i])) for i in range(300)] + [(None, 1), (5, None)], "doc_id long, quality int")
+    model = train_quality(pages, labels)
+    found = by_id(score_quality(pages, model))
+    right = [(found[i]["score"] >= 0.5) == good[i] for i in range(300, 900)]
+    assert sum(right) >= 0.97 * len(right)
+    # Odd texts all get a score, and repeated rows the same one.
+    odd = score_quality(docs.union(docs), model).collect()
+    assert len(odd) == 2 * len(TEXTS) and len({tuple(r) for r in odd}) == len(TEXTS)
+    assert all(0 <= r["score"] <= 1 for r in odd)
+
+
+def test_quality_without_both_labels(spark, docs):
+    labels = spark.createDataFrame([(4, 0), (5, 0)], "doc_id long, quality int")
+    assert {r["score"] for r in score_quality(docs, train_quality(docs, labels)).collect()} == {0.0}
+    assert {r["score"] for r in score_quality(docs, train_quality(docs, labels.where("false"))).collect()} == {1.0}
