@@ -1,4 +1,4 @@
--- One credit per partly paid unpaid invoice; ids follow the largest ledger id in invoice order.
+-- One credit per partly paid unpaid invoice; ids lie above the largest ledger id by one and the invoice id.
 WITH pk AS (
   SELECT DISTINCT package_id FROM package_names
   WHERE lower(name) LIKE '%slc%' AND package_id <> 3
@@ -18,6 +18,6 @@ cr AS (
   SELECT invoice_id, arg_min(client_id, service_id) AS client_id, paid AS amount, currency
   FROM un WHERE paid > 0 GROUP BY invoice_id, paid, currency
 )
-SELECT CAST((SELECT coalesce(max(id), 0) FROM account_transactions) + row_number() OVER (ORDER BY invoice_id) AS BIGINT) AS id,
+SELECT CAST((SELECT coalesce(max(id), 0) FROM account_transactions) + 1 + invoice_id AS BIGINT) AS id,
        client_id, amount, currency, 'other' AS type, CAST(4 AS INTEGER) AS transaction_type_id, 'approved' AS status, TIMESTAMP '2026-07-01 00:00:00' AS date_added
 FROM cr

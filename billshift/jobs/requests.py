@@ -18,7 +18,6 @@ QUEUE_TABLES = (
     "invoices",
     "service_invoices",
     "service_fields",
-    "account_transactions",
 )
 
 
@@ -29,19 +28,13 @@ def request_validation(spark: SparkSession, source: str) -> DataFrame:
     return requests.request_validation(given)
 
 
-def _queue(spark: SparkSession, source: str, publish: bool):
-    t = tables(spark, source, *QUEUE_TABLES)
-    reqs = read_table(spark, source, "adjust_requests")
-    if publish:
-        return run_request_queue(t, reqs, AS_OF, root=runs_root(spark), run_id=fresh_run_id("queue"))
-    return run_request_queue(t, reqs, AS_OF)
-
-
 def request_queue_run(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the valid requests in order and publish; the final services."""
-    return _queue(spark, source, publish=True).services
+    """Apply the valid requests in order and publish the tables they change; the final services."""
+    given = tables(spark, source, *QUEUE_TABLES, "account_transactions")
+    requested = read_table(spark, source, "adjust_requests")
+    return run_request_queue(given, requested, AS_OF, root=runs_root(spark), run_id=fresh_run_id("queue")).services
 
 
 def request_queue_report(spark: SparkSession, source: str) -> DataFrame:
     """Per request: whether it ran, services changed and invoices voided."""
-    return _queue(spark, source, publish=False).report_frame()
+    return run_request_queue(tables(spark, source, *QUEUE_TABLES), read_table(spark, source, "adjust_requests"), AS_OF).report

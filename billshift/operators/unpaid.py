@@ -125,18 +125,18 @@ def refund_partial_payments(
     By default each partly paid invoice is credited once, to the client of
     its lowest in-scope service id.  ``per_link=True`` credits once per link,
     so a shared invoice is credited several times.
-    New ids follow ``start_id`` in invoice order.
+    New ids lie above ``start_id``: once per invoice they follow from the
+    invoice id, so they need no numbering and a restart gives the same ones.
     """
     partial = unpaid.where(F.col("paid") > 0)
     if per_link:
         credits = partial.select("invoice_id", "service_id", "client_id", "paid", "currency")
-        order = ["invoice_id", "service_id"]
+        numbered = number_rows(credits, ["invoice_id", "service_id"], start_id)
     else:
         credits = partial.groupBy("invoice_id", "paid", "currency").agg(
             F.min_by("client_id", "service_id").alias("client_id")
         )
-        order = ["invoice_id"]
-    numbered = number_rows(credits, order, start_id)
+        numbered = credits.withColumn("id", F.lit(start_id + 1) + F.col("invoice_id"))
     return numbered.select(
         F.col("id").cast(T.LongType()).alias("id"),
         "client_id",

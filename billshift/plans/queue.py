@@ -1,23 +1,27 @@
-"""Applying a queue of adjustment requests in order.
+"""Applying a queue of adjustment requests in order, in one pass over the tables.
 
 Requests are run parameters, not data: the queue is a small catalog (tens of
 rows) that does not grow with the billing tables, so the driver reads the
-valid requests in order and starts one workflow per request.  Each workflow
-runs its work as Spark jobs on the tables the previous request left, and
-every step is checkpointed, so lineage does not grow with the queue.
+valid requests.  Their work is folded instead of run one after the other:
+
+- an invoice is voided by the first repairing request that selects one of its
+  unpaid links, since no request reopens an invoice;
+- everything else a request does depends only on the service's own row, its
+  package and its server fields, so each service takes its requests in turn.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from billshift.operators.packages import NoPackagesSelected
+from billshift.functions.columns import name_matches, null_safe_differs, shift_days
+from billshift.operators import scopes, unpaid
 from billshift.operators.requests import rejected_requests, request_validation, valid_requests
-from billshift.plans.compensation import run_compensation
-from billshift.plans.extension import run_extension
+from billshift.plans.extension import services_at
 from billshift.plans.params import DEFAULT_AS_OF, CompensationParams, ExtensionParams
 from billshift.plans.steps import Steps
 from billshift.sources.storage import RunFolder
@@ -25,8 +29,14 @@ from billshift.sources.tables import BillingTables
 
 REPORT_DDL = "request_id bigint, applied boolean, changed bigint, voided bigint"
 
+# Numbers (places in the queue) of the requests that select a service's package, void one of its
+# invoices, match its server and change its renewal date; and the date that the last one leaves.
+SELECTED, ROLLED, SERVER, CHANGED, FINAL = "_selected", "_rolled", "_server", "_changed", "_dr_final"
+
+Params = ExtensionParams | CompensationParams
+
 
-def request_params(row: Row, as_of: str = DEFAULT_AS_OF) -> ExtensionParams | CompensationParams:
+def request_params(row: Row, as_of: str = DEFAULT_AS_OF) -> Params:
     """Workflow parameters of one valid request row."""
     if row["mode"] == "extend":
         excluded = tuple(int(i) for i in (row["exclude_ids"] or []) if i is not None)
@@ -47,47 +57,152 @@ def request_params(row: Row, as_of: str = DEFAULT_AS_OF) -> ExtensionParams | Co
     )
 
 
-def apply_request(tables: BillingTables, params) -> tuple[BillingTables, dict[str, Any]]:
-    """Apply one request; returns the next tables and its report entry.
+def _numbers(conditions: dict[int, Column]) -> Column:
+    """The numbers whose condition holds."""
+    return F.array_compact(F.array(*[F.when(holds, F.lit(i)) for i, holds in conditions.items()]))
+
+
+def selected_packages(package_names: DataFrame, queue: list[Params]) -> DataFrame:
+    """package_id and the numbers of the requests that select it."""
+    conditions = {}
+    for i, params in enumerate(queue):
+        conditions[i] = name_matches(F.col("name"), params.search)
+        if isinstance(params, ExtensionParams) and params.exclude_ids:
+            conditions[i] &= ~F.col("package_id").isin(*params.exclude_ids)
+    found = package_names.select("package_id", F.explode(_numbers(conditions)).alias("number"))
+    return found.groupBy("package_id").agg(F.collect_set("number").alias(SELECTED))
+
+
+def voided_links(tables: BillingTables, pkgs: DataFrame, queue: list[Params]) -> DataFrame | None:
+    """The unpaid links that each repairing request finds, with its ``number``; None if none repairs."""
+    repairing = [F.lit(i) for i, p in enumerate(queue) if isinstance(p, ExtensionParams) and p.fix_unpaid]
+    if not repairing:
+        return None
+    pkgs = pkgs.withColumn(SELECTED, F.array_intersect(SELECTED, F.array(*repairing))).where(F.size(SELECTED) > 0)
+    links = unpaid.unpaid_renewals(
+        tables["services"], tables["package_pricing"], tables["service_invoices"], tables["invoices"], pkgs
+    ).join(pkgs, "package_id")
+    first = F.min(F.array_min(SELECTED)).over(Window.partitionBy("invoice_id"))
+    return links.withColumn("number", first).where(F.array_contains(SELECTED, F.col("number")))
+
+
+def server_matches(service_fields: DataFrame, queue: list[Params]) -> DataFrame | None:
+    """service_id and the numbers of the compensations whose server range it is in; None without any."""
+    number = F.col("server_number")
+    ranges = {
+        i: number.between(float(p.server_min), float(p.server_max))
+        for i, p in enumerate(queue)
+        if isinstance(p, CompensationParams)
+    }
+    if not ranges:
+        return None
+    found = scopes.server_fields(service_fields).select("service_id", F.explode(_numbers(ranges)).alias("number"))
+    return found.groupBy("service_id").agg(F.collect_set("number").alias(SERVER))
+
+
+def queue_trace(tables: BillingTables, pkgs: DataFrame, links: DataFrame | None, queue: list[Params]) -> DataFrame:
+    """Services with the renewal date that the queue leaves and the requests that changed it."""
+    plans = scopes.selected_links(tables["package_pricing"], pkgs, tables["pricings"]).join(pkgs, "package_id")
+    rows = scopes.with_links(tables["services"], plans, "left")
+    rolled = None if links is None else links.groupBy("service_id").agg(F.collect_set("number").alias(ROLLED))
+    for name, found in ((ROLLED, rolled), (SERVER, server_matches(tables["service_fields"], queue))):
+        if found is None:
+            rows = rows.withColumn(name, F.lit(None).cast("array<int>"))
+        else:
+            found = found.withColumnRenamed("service_id", "_key")
+            rows = rows.join(found, rows["id"] == found["_key"], "left").drop("_key")
+    requests = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("number"),
+                F.lit(isinstance(p, ExtensionParams)).alias("extend"),
+                F.lit(p.days).alias("days"),
+                F.lit(isinstance(p, ExtensionParams) and p.fix_abnormal).alias("fix_abnormal"),
+            )
+            for i, p in enumerate(queue)
+        ]
+    )
+    last = F.col("date_last_renewed")
+
+    def apply(state: Column, request: Column) -> Column:
+        before, number = state["renews"], request["number"]
+        rolled_back = F.when(F.array_contains(ROLLED, number) & last.isNotNull(), last).otherwise(before)
+        ahead = request["fix_abnormal"] & scopes.is_abnormal(rolled_back)
+        repaired = F.when(ahead, last).otherwise(rolled_back)
+        extended = F.when(scopes.is_eligible(queue[0].as_of, repaired), shift_days(repaired, request["days"])).otherwise(repaired)
+        served = (F.col("status") == "active") & F.array_contains(SERVER, number)
+        compensated = F.when(served, shift_days(before, request["days"])).otherwise(before)
+        after = F.when(request["extend"], extended).otherwise(compensated)
+        changed = F.when(null_safe_differs(before, after), F.array_append(state["changed"], number))
+        return F.struct(after.alias("renews"), F.coalesce(changed, state["changed"]).alias("changed"))
+
+    start = F.struct(F.col("date_renews").alias("renews"), F.array().cast("array<int>").alias("changed"))
+    own = F.filter(requests, lambda r: F.array_contains(SELECTED, r["number"]))
+    rows = rows.withColumn("_end", F.aggregate(F.coalesce(own, F.array()), start, apply))
+    return rows.withColumn(FINAL, F.col("_end.renews")).withColumn(CHANGED, F.col("_end.changed")).drop("_end")
+
+
+@dataclass
+class QueueResult:
+    """The tables that a queue changes, as its last request leaves them, and its report."""
+
+    changed: dict[str, DataFrame]
+    report: DataFrame
 
-    The changed tables are checkpointed in the shared checkpoint folder, so
-    the lineage of the next request starts from written data.
+
+def apply_requests(
+    tables: BillingTables,
+    requests: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+    keep: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> QueueResult:
+    """Apply the valid ones of ``requests`` in order; the report has a row for every request.
+
+    The ledger gets credits only where ``tables`` hold it.  Nothing but the
+    queue itself and the ledger's largest id is computed yet.  ``keep`` is
+    applied to the unpaid links, which every changed table reads.
     """
-    try:
-        if isinstance(params, ExtensionParams):
-            run = run_extension(tables, params, backup=False)
-            changed = int(run.report["changed"])
-            nxt = {"services": run.services}
-            if params.fix_unpaid:
-                nxt.update(invoices=run.invoices, account_transactions=run.transactions)
-            voided = int(run.report.get("voided") or 0)
-        else:
-            run = run_compensation(tables, params, backup=False)
-            nxt = {"services": run.services}
-            changed = int(run.report["changed"])
-            voided = 0
-    except NoPackagesSelected:
-        return tables, {"applied": False, "changed": 0, "voided": 0}
-    frozen = {name: df.checkpoint(eager=True) for name, df in nxt.items()}
-    run.release()
-    return tables.replace(**frozen), {"applied": True, "changed": changed, "voided": voided}
+    rows = valid_requests(requests).collect()
+    given = requests.select("request_id").distinct()
+    if not rows:
+        none = [F.lit(False).alias("applied"), F.lit(0).cast("bigint").alias("changed"), F.lit(0).cast("bigint").alias("voided")]
+        return QueueResult({}, given.select("request_id", *none))
+    queue = [request_params(row, as_of) for row in rows]
+    pkgs = selected_packages(tables["package_names"], queue)
+    links = voided_links(tables, pkgs, queue)
+    if links is not None:
+        links = keep(links)
+    trace = queue_trace(tables, pkgs, links, queue)
+    changed = {"services": services_at(trace, tables["services"].columns, FINAL)}
+    one = F.lit(1).alias("n")
+    events = pkgs.select(F.explode(SELECTED).alias("number"), F.lit("applied").alias("event"), one)
+    events = events.union(trace.select(F.explode(CHANGED), F.lit("changed"), one))
+    if links is not None:
+        changed["invoices"] = unpaid.void_invoices(tables["invoices"], links)
+        if "account_transactions" in tables:
+            ledger = tables["account_transactions"]
+            credits = unpaid.refund_partial_payments(links, as_of, unpaid.max_transaction_id(ledger))
+            changed["account_transactions"] = unpaid.append_credits(ledger, credits)
+        events = events.union(links.select("number", "invoice_id").distinct().select("number", F.lit("voided"), one))
+    ids = F.array(*[F.lit(row["request_id"]).cast("bigint") for row in rows])
+    count = lambda event: F.coalesce(F.sum(F.when(F.col("event") == event, F.col("n"))), F.lit(0)).cast("bigint")
+    totals = events.groupBy(F.element_at(ids, F.col("number") + 1).alias("request_id")).agg(
+        (count("applied") > 0).alias("applied"), count("changed").alias("changed"), count("voided").alias("voided")
+    )
+    report = given.join(totals, "request_id", "left").fillna(False, ["applied"]).fillna(0, ["changed", "voided"])
+    return QueueResult(changed, report)
 
 
 @dataclass
 class QueueRun:
     tables: BillingTables
     validation: DataFrame
-    report: list[dict[str, Any]] = field(default_factory=list)
+    report: DataFrame
 
     @property
     def services(self) -> DataFrame:
         return self.tables["services"]
 
-    def report_frame(self) -> DataFrame:
-        spark = self.validation.sparkSession
-        rows = [(r["request_id"], r["applied"], r["changed"], r["voided"]) for r in self.report]
-        return spark.createDataFrame(rows, REPORT_DDL)
-
 
 def run_request_queue(
     tables: BillingTables,
@@ -102,36 +217,25 @@ def run_request_queue(
     Invalid requests are recorded with their reason and skipped; with
     ``root`` the inputs, the queue among them, are backed up once before the
     first request, and the final services, invoices and ledger are published
-    with the validation table.
+    with the validation table and, last, the report.
     """
-    folder = None
-    if root is not None:
-        if run_id is None:
-            raise ValueError("a published queue run needs a run_id")
-        folder = RunFolder(tables["services"].sparkSession, root, run_id).open(
-            {"mode": "queue", "as_of": as_of}, resume
-        )
+    if root is None:
+        result = apply_requests(tables, adjust_requests, as_of)
+        return QueueRun(tables.replace(**result.changed), request_validation(adjust_requests), result.report)
+    if run_id is None:
+        raise ValueError("a published queue run needs a run_id")
+    folder = RunFolder(tables["services"].sparkSession, root, run_id).open({"mode": "queue", "as_of": as_of}, resume)
     steps = Steps(folder)
     copies = steps.backup({**tables, "adjust_requests": adjust_requests})
     adjust_requests = copies.pop("adjust_requests")
     tables = BillingTables(copies)
-    validation = request_validation(adjust_requests)
-    if folder is not None:
-        steps.publish({"request_validation": validation, "rejected_requests": rejected_requests(adjust_requests)})
-        validation = folder.read("request_validation")
-    queue = valid_requests(adjust_requests).collect()
-    validation_rows = validation.collect()
-    decided = {r["request_id"]: r for r in validation_rows}
-    applied: dict[int, dict[str, Any]] = {}
-    current = tables
-    for row in queue:
-        current, entry = apply_request(current, request_params(row, as_of))
-        applied[row["request_id"]] = entry
-    report = []
-    for request_id in sorted(decided):
-        entry = applied.get(request_id, {"applied": False, "changed": 0, "voided": 0})
-        report.append({"request_id": request_id, **entry})
-    if folder is not None:
-        final = steps.publish({name: current[name] for name in ("services", "invoices", "account_transactions")})
-        current = current.replace(**final)
-    return QueueRun(tables=current, validation=validation, report=report)
+    names = [name for name in ("services", "invoices", "account_transactions") if name in tables]
+    if not folder.done("report"):
+        checks = {"request_validation": request_validation(adjust_requests), "rejected_requests": rejected_requests(adjust_requests)}
+        steps.publish(checks)
+        result = apply_requests(tables, adjust_requests, as_of, steps.keep)
+        steps.publish({name: result.changed.get(name, tables[name]) for name in names})
+        steps.publish({"report": result.report})
+        steps.release()
+    final = {name: folder.read(name) for name in names}
+    return QueueRun(tables.replace(**final), folder.read("request_validation"), folder.read("report"))

@@ -19,8 +19,7 @@ def backup_tables(tables: Mapping[str, DataFrame], root: str, run_id: str) -> Da
     """
     spark = next(iter(tables.values())).sparkSession
     folder = RunFolder(spark, root, run_id).open({"mode": "backup", "tables": list(tables)}, resume=False)
-    for name, df in tables.items():
-        folder.write(f"backup_{name}", df)
+    folder.write_many({f"backup_{name}": df for name, df in tables.items()})
     data = [(name, folder.rows(f"backup_{name}")) for name in tables]
     return spark.createDataFrame(data, "table_name string, rows bigint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,25 +51,32 @@ class BillingTables(Mapping[str, DataFrame]):
         return BillingTables({**self.frames, **changes})
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, name: str, every_file: bool = False) -> DataFrame:
     """Read one table and check its declared columns and types.
 
     Extra columns are kept; a missing or mistyped declared column raises
-    ``SchemaMismatch`` before any data is scanned.
+    ``SchemaMismatch`` before any data is scanned.  Spark takes a table's
+    schema from one of its files; ``every_file`` checks the footers of all,
+    which is worth its time once when new data is taken over.
     """
     df = spark.read.parquet(table_path(source, name))
     declared = ALL_SCHEMAS.get(name)
     if declared is not None:
         check_schema(name, df.schema, declared)
+        files = df.inputFiles() if every_file else []
+        if len(files) > 1:
+            with ThreadPoolExecutor(max_workers=16) as pool:
+                for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+                    check_schema(f"{name} ({file})", schema, declared)
     return df
 
 
 def read_tables(
-    spark: SparkSession, source: str, names: Iterable[str] | None = None
+    spark: SparkSession, source: str, names: Iterable[str] | None = None, every_file: bool = False
 ) -> BillingTables:
     """Read the billing tables under ``source`` (all eight by default)."""
     wanted = list(names) if names is not None else list(BILLING_SCHEMAS)
-    return BillingTables({name: read_table(spark, source, name) for name in wanted})
+    return BillingTables({name: read_table(spark, source, name, every_file) for name in wanted})
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Applying adjustment requests as they arrive on a stream.
 
 Each micro-batch of request rows is de-duplicated, checked, put in request
-order and applied one by one to the tables the previous request left (see
-``billshift.plans.queue``).  The tables after each batch are committed in the
-state folder under the batch id, so a replayed batch is skipped and a
+order and applied in one pass to the tables the batch before left (see
+``billshift.plans.queue``).  The tables that a batch changes are committed in
+the state folder under the batch id, so a replayed batch is skipped and a
 restarted stream continues from the last committed tables.  Requests seen in
 an earlier batch are not applied again.
 """
@@ -11,11 +11,10 @@ an earlier batch are not applied again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billshift.operators.requests import request_validation, valid_requests
 from billshift.plans.params import DEFAULT_AS_OF
-from billshift.plans.queue import REPORT_DDL, apply_request, request_params
+from billshift.plans.queue import REPORT_DDL, apply_requests
+from billshift.plans.steps import Steps
 from billshift.sources.schemas import ADJUST_REQUESTS
 from billshift.sources.storage import open_run
 from billshift.sources.tables import BillingTables
@@ -46,12 +45,10 @@ class RequestApplier:
     def current(self) -> BillingTables:
         """The tables after the last committed batch."""
         folder = self._folder()
-        done = self._batches(folder)
-        tables = self.initial
-        if done:
-            last = done[-1]
-            tables = tables.replace(**{t: folder.read(f"{last}-{t}") for t in STATE_TABLES if folder.done(f"{last}-{t}")})
-        return tables
+        newest = {}
+        for batch in self._batches(folder):
+            newest |= {t: f"{batch}-{t}" for t in STATE_TABLES if folder.done(f"{batch}-{t}")}
+        return self.initial.replace(**{t: folder.read(name) for t, name in newest.items()})
 
     def reports(self) -> DataFrame:
         folder = self._folder()
@@ -65,23 +62,13 @@ class RequestApplier:
         name = f"batch-{epoch_id:012d}"
         if folder.done(f"{name}-report"):
             return
-        seen = {r["request_id"] for r in self.reports().select("request_id").collect()}
-        fresh = batch.where(~F.col("request_id").isin(list(seen))) if seen else batch
-        checked = request_validation(fresh).collect()
-        queue = valid_requests(fresh).collect()
-        tables = self.current()
-        applied = {}
-        for row in queue:
-            tables, entry = apply_request(tables, request_params(row, self.as_of))
-            applied[row["request_id"]] = entry
-        for t in STATE_TABLES:
-            if t in tables:
-                folder.write(f"{name}-{t}", tables[t], count_rows=False)
-        rows = [
-            (r["request_id"], *applied.get(r["request_id"], {"applied": False, "changed": 0, "voided": 0}).values())
-            for r in checked
-        ]
-        folder.write(f"{name}-report", self.spark.createDataFrame(rows, REPORT_DDL), count_rows=False)
+        known = self.reports().select("request_id")
+        fresh = batch.join(known, "request_id", "left_anti").select(*batch.columns)
+        steps = Steps()
+        result = apply_requests(self.current(), fresh, self.as_of, steps.keep)
+        written = {**result.changed, "report": result.report}
+        folder.write_many({f"{name}-{table}": df for table, df in written.items()}, count_rows=False)
+        steps.release()
 
 
 def stream_requests(

@@ -80,7 +80,9 @@ def test_credits_sum_to_paid_of_partly_paid_invoices(t, pkgs):
     paid = un.where(F.col("paid") > 0).select("invoice_id", "paid").distinct().agg(F.sum("paid")).first()[0]
     assert credits.agg(F.sum("amount")).first()[0] == paid
     ids = [r["id"] for r in credits.collect()]
-    assert sorted(ids) == list(range(start + 1, start + 1 + len(ids)))
+    invoices = {r["invoice_id"] for r in un.where(F.col("paid") > 0).collect()}
+    assert sorted(ids) == sorted(start + 1 + i for i in invoices)
+    assert credits.join(t.account_transactions, "id", "left_semi").isEmpty()
     per_link = unpaid.refund_partial_payments(un, AS_OF, start, per_link=True)
     assert per_link.count() == un.where(F.col("paid") > 0).count()
     assert per_link.select("id").distinct().count() == per_link.count()

@@ -15,9 +15,9 @@ from billshift.plans.params import CompensationParams, ExtensionParams
 from billshift.plans.queue import run_request_queue
 from billshift.plans.restart import run_until_complete
 from billshift.sources import publish
-from billshift.sources.schemas import ADJUST_REQUESTS
+from billshift.sources.schemas import ADJUST_REQUESTS, SchemaMismatch
 from billshift.sources.storage import RunExists, RunParametersDiffer, open_run
-from billshift.sources.tables import BillingTables
+from billshift.sources.tables import BillingTables, read_table
 from tests import compare, fixture_a
 from tests.conftest import source
 from tests.fixture_a import AS_OF
@@ -260,3 +260,13 @@ def test_rejected_rows_are_stored(spark, monkeypatch):
     assert found == {r["relation"]: r["orphan_rows"] for r in counts if r["orphan_rows"]} != {}
     invalid = requests.request_validation(spark, source("odd")).where("NOT valid").select("request_id", "reason")
     assert rows(stored["rejected_requests"].select("request_id", "reason")) == rows(invalid) != []
+
+
+@pytest.mark.parametrize("fault", ["missing", "mistyped"])
+def test_one_faulty_file_fails_the_load(spark, scratch, fault):
+    good = read_table(spark, source("sf0.001"), "services").coalesce(1)
+    bad = good.drop("client_id") if fault == "missing" else good.withColumn("client_id", F.lit("7"))
+    for part in (good, bad, good):
+        part.write.mode("append").parquet(f"{scratch}/services.parquet")
+    with pytest.raises(SchemaMismatch, match="client_id"):
+        read_table(spark, scratch, "services", every_file=True)

@@ -125,7 +125,7 @@ def test_queue_applies_requests_in_order(spark):
 
     t = fixture_a.build(spark)
     run = run_request_queue(t, requests_frame(spark), fixture_a.AS_OF)
-    report = {r["request_id"]: r for r in run.report}
+    report = {r["request_id"]: r for r in run.report.collect()}
     assert [report[i]["applied"] for i in range(1, 8)] == [True, True, True, False, False, False, False]
     # The same steps by hand: 1, then 2, then 3; 5 and 7 select nothing.
     step1 = run_extension(t, ExtensionParams(keyword=None, exclude_ids=(3,), days=7, as_of=fixture_a.AS_OF))
@@ -143,6 +143,39 @@ def test_queue_applies_requests_in_order(spark):
     assert report[1]["changed"] == changed1
 
 
+def test_queue_equals_requests_run_one_by_one(spark):
+    from billshift.operators.packages import NoPackagesSelected
+    from billshift.operators.requests import valid_requests
+    from billshift.plans.compensation import run_compensation
+    from billshift.plans.extension import run_extension
+    from billshift.plans.params import ExtensionParams
+    from billshift.plans.queue import request_params
+    from billshift.sources.tables import read_tables
+
+    t = read_tables(spark, source(SCALE))
+    requests = read_table(spark, source(SCALE), "adjust_requests")
+    run = run_request_queue(t, requests)
+    applied = set()
+    for request in valid_requests(requests).collect():
+        params = request_params(request)
+        try:
+            if isinstance(params, ExtensionParams):
+                step = run_extension(t, params)
+                new = {"services": step.services, "invoices": step.invoices, "account_transactions": step.transactions}
+            else:
+                step = run_compensation(t, params)
+                new = {"services": step.services}
+        except NoPackagesSelected:
+            continue
+        applied.add(request["request_id"])
+        t = t.replace(**{name: df.checkpoint() for name, df in new.items()})
+        step.release()
+    assert {r["request_id"] for r in run.report.where("applied").collect()} == applied != set()
+    assert rows(run.services) == rows(t.services)
+    assert rows(run.tables["invoices"]) == rows(t.invoices)
+    assert rows(run.tables["account_transactions"].drop("id")) == rows(t.account_transactions.drop("id"))
+
+
 def test_request_stream_matches_the_queue(spark, scratch, landing):
     t = fixture_a.build(spark)
     reqs = requests_frame(spark)
