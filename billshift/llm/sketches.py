@@ -1,7 +1,9 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup sketches.
 
-A text is broken into passages: its lines, and the sentences of its opening
-``OPENING`` characters, so that short texts have several too.  Each distinct
+A text is broken into passages: its lines and its sentences, so that texts of
+one line have several too.  Sentences of over ``LONGEST`` characters, and text
+without any full stop, are cut further after words with certain endings, so that
+the cuts after an insertion soon fall where they fell before.  Each distinct
 passage becomes a 64-bit key, put into one cell in each of three tables; a cell
 holds the number of its keys and their exclusive or.
 
@@ -25,11 +27,21 @@ from pyspark.sql import functions as F
 
 from billshift.llm.common import range_bucket, saved, shuffle_partitions
 
-OPENING = 400
+LONGEST = 400
+IN_SENTENCE = r"[^.!?。！？\n]"
+# A whole sentence or the end of one, or else a stretch of a longer one.
+SENTENCE = (
+    rf"{IN_SENTENCE}{{1,{LONGEST}}}+(?!{IN_SENTENCE})"
+    rf"|{IN_SENTENCE}{{80,{LONGEST}}}?(?<=[ados]\x20)"
+    rf"|{IN_SENTENCE}{{{LONGEST}}}"
+)
 TABLE_CELLS = 32
+# Keys are first dealt to this many groups of cells, then to the cells of their group.
+GROUPS = 4
 ROUNDS = 16
 # Differing passages that a sketch of three tables holds with little risk.
 COMFORTABLE = 24
+MOST_PARTS = 64
 CHECK_BITS = 0xFFFFFF
 
 # Where the cells' keys have their cell number: (bits to shift, number) of each cell.
@@ -38,23 +50,32 @@ PLACES = "array(%s)" % ", ".join(
 )
 
 
+GROUPED_PLACES = "array(%s)" % ", ".join(
+    f"named_struct('shift', {24 + 13 * table}, 'at', {group}L, 'places', slice({PLACES}, {1 + table * TABLE_CELLS + group * TABLE_CELLS // GROUPS}, {TABLE_CELLS // GROUPS}))"
+    for table in range(3)
+    for group in range(GROUPS)
+)
+
+
 def _falls(key: str, place: str) -> str:
     return f"(shiftrightunsigned({key}, {place}.shift) & {TABLE_CELLS - 1}L) = {place}.at"
 
 
 def passage_keys(text: Column) -> Column:
     """Keys of the distinct passages: 40 bits of a digest and 24 that check them."""
-    parts = F.concat(F.split(text, r"\n"), F.split(F.substring(text, 1, OPENING), r"[.!?\n]+"))
+    parts = F.concat(F.split(text, r"\n"), F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0)))
     digests = F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p).bitwiseAND(~CHECK_BITS))
     return F.array_distinct(F.transform(digests, lambda d: d.bitwiseOR(F.xxhash64(d).bitwiseAND(CHECK_BITS))))
 
 
 def sketch(signed: str) -> str:
     """SQL for the cells of an array of (n, key), where n is 1 for a key put in and -1 for one taken out."""
-    return f"""transform({PLACES}, place -> aggregate(
-        filter({signed}, k -> {_falls("k.key", "place")}),
+    group = f"shiftrightunsigned(shiftrightunsigned(k.key, g.shift) & {TABLE_CELLS - 1}L, {(TABLE_CELLS // GROUPS).bit_length() - 1})"
+    grouped = f"transform({GROUPED_PLACES}, g -> named_struct('places', g.places, 'keys', filter({signed}, k -> {group} = g.at)))"
+    return f"""flatten(transform({grouped}, g -> transform(g.places, place -> aggregate(
+        filter(g.keys, k -> {_falls("k.key", "place")}),
         named_struct('n', 0, 'key', 0L),
-        (cell, k) -> named_struct('n', cell.n + k.n, 'key', cell.key ^ k.key)))"""
+        (cell, k) -> named_struct('n', cell.n + k.n, 'key', cell.key ^ k.key)))))"""
 
 
 def subtracted(a: str, b: str) -> str:
@@ -68,9 +89,10 @@ def peeled(cells: str) -> str:
     without = f"""zip_with(state.cells, {PLACES}, (cell, place) -> aggregate(
         filter(taken, k -> {_falls("k.key", "place")}), cell,
         (left, k) -> named_struct('n', left.n - k.n, 'key', left.key ^ k.key)))"""
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', 0),
-        (state, round) -> element_at(transform(array({single}), taken ->
-            if(size(taken) = 0, state, named_struct('cells', {without}, 'found', state.found + size(taken)))), 1),
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', 0, 'going', true),
+        (state, round) -> if(NOT state.going, state, element_at(transform(array({single}), taken ->
+            if(size(taken) = 0, named_struct('cells', state.cells, 'found', state.found, 'going', false),
+                named_struct('cells', {without}, 'found', state.found + size(taken), 'going', true))), 1)),
         state -> if(forall(state.cells, c -> c.n = 0 AND c.key = 0L), state.found, NULL))"""
 
 
@@ -85,20 +107,19 @@ def packed(cells: str) -> Column:
 
 def recovered(pairs: DataFrame) -> DataFrame:
     """``id`` and ``found``, the number of differing keys, for pairs (id, a, b) whose first sketch was too small."""
-    both = F.expr(f"concat({_signed('a', 1)}, {_signed('b', -1)})")
-    sketches = F.ceil((F.size("a") + F.size("b")) / COMFORTABLE).cast("int")
-    left = pairs.select("id", F.lit(0).cast("long").alias("part"), sketches.alias("sketches"), F.explode(both).alias("k"))
+    left = pairs.select("id", F.expr(f"concat({_signed('a', 1)}, {_signed('b', -1)})").alias("keys"))
     attempt, done = 0, []
     while True:
         attempt += 1
-        slot = F.pmod(F.xxhash64("k.key", F.lit(attempt)), F.col("sketches"))
-        groups = left.groupBy("id", F.xxhash64("part", slot).alias("part")).agg(F.collect_list("k").alias("keys"))
-        groups = saved(groups.withColumn("found", F.expr(peeled(sketch("keys")))), "peeled")
+        parts = f"least({MOST_PARTS}, greatest(4, ceil(size(keys) / {COMFORTABLE})))"
+        dealt = f"transform(sequence(0, {parts} - 1), part -> filter(keys, k -> pmod(xxhash64(k.key, {attempt}), {parts}) = part))"
+        groups = left.select("id", F.explode(F.expr(dealt)).alias("keys"))
+        groups = groups.withColumn("found", F.expr(peeled(sketch("keys"))))
+        groups = saved(groups.withColumn("keys", F.when(F.col("found").isNull(), F.col("keys"))), "peeled")
         done.append(groups.where("found IS NOT NULL").select("id", "found"))
-        failed = groups.where("found IS NULL")
-        if failed.isEmpty():
+        left = groups.where("found IS NULL").select("id", "keys")
+        if left.isEmpty():
             return reduce(DataFrame.union, done).groupBy("id").agg(F.sum("found").alias("found"))
-        left = failed.select("id", "part", F.lit(4).alias("sketches"), F.explode("keys").alias("k"))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from billshift.llm.near import near_duplicates
 from billshift.llm.packing import pack, plan_sequences, token_pieces
 from billshift.llm.pii import find_personal_data, masked_text, passes_mod97, personal_spans
 from billshift.llm.quality import score_quality, train_quality
-from billshift.llm.sketches import compare_with_edits
+from billshift.llm.sketches import SENTENCE, compare_with_edits
 from billshift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tests.llm import documents
 
@@ -262,7 +262,7 @@ def test_language_scores(spark):
 
 def test_fingerprints(docs):
     found = by_id(compare_with_edits(docs))
-    passages = lambda t: {p for p in t.split("\n") + re.split(r"[.!?\n]+", t[:400]) if p.strip(" ")}
+    passages = lambda t: {p for p in t.split("\n") + re.findall(SENTENCE, t) if p.strip(" ")}
     alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
     texts = [t or "" for t in TEXTS]
     for i, text in enumerate(texts):
@@ -276,6 +276,18 @@ def test_fingerprints(docs):
     assert len({found[i]["fingerprint"] for i in (0, 1)}) == 1
 
 
+@pytest.mark.parametrize("stop", [". ", " "])
+def test_fingerprints_tell_small_from_large_late_changes(spark, stop):
+    import random
+
+    rng = random.Random(9)
+    text, other = (stop.join(documents.sentence(rng) for _ in range(120)) for _ in range(2))
+    changes = [text[:-1] + "#", text[:400] + other[400:], text[:50] + "put in " + text[50:]]
+    found = by_id(compare_with_edits(documents.table(spark, [t for change in changes for t in (text, change)])))
+    late, all_after, early = (found[i]["near_next"] for i in (0, 2, 4))
+    assert late > 0.9 and all_after < 0.1 and early > 0.75
+
+
 def test_quality_views_teach_each_other(spark, docs):
     import random
 
