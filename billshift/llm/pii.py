@@ -99,11 +99,14 @@ def _spans(text: str, digits_in: bool) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
+    at = 0
+    while m := IBAN.search(text, at):
         number = m[0]
-        while number:  # words in capitals may follow the number
+        at = m.start() + 1  # another number may start within what only looked like one
+        while number:  # words in capitals or another number may follow the number
             if len(number.replace(" ", "")) >= 15 and passes_mod97(number.replace(" ", "")):
-                yield "iban", m.start(), m.start() + len(number)
+                at = m.start() + len(number)
+                yield "iban", m.start(), at
                 break
             number = number.rpartition(" ")[0]
     for m in SSN.finditer(text):

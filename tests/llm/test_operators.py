@@ -218,6 +218,20 @@ def test_personal_data(docs):
     assert all(r["spans"] == [] for r in find_personal_data(docs).collect())
 
 
+@pytest.mark.parametrize(
+    "text, numbers",
+    [
+        # Published example numbers in sentences made up for the test.
+        ("GB82 WEST 1234 5698 7654 32 DE89 3704 0044 0532 0130 00", ["GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"]),
+        ("Ref AB12 IBAN GB82 WEST 1234 5698 7654 32", ["GB82 WEST 1234 5698 7654 32"]),
+        ("AB12 CD34 GB82WEST12345698765432 THANKS DE89370400440532013000", ["GB82WEST12345698765432", "DE89370400440532013000"]),
+    ],
+)
+def test_bank_numbers_after_codes_and_other_numbers(text, numbers):
+    assert [text[a:b] for kind, a, b, _ in personal_spans(text) if kind == "iban"] == numbers
+    assert not any(number in masked_text(text) for number in numbers)
+
+
 def test_toxicity_on_held_out_documents(spark):
     import random
 
