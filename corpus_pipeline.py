@@ -36,9 +36,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(saved(dropped, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, the document with the smallest id.
+
+    Rows are numbered in the order of their ids, as different texts may share an id.
+    """
+    rows = docs.select(F.struct("*").alias("row")).sort("row.doc_id", F.xxhash64("row.text"))
+    number = F.when(F.col("row.doc_id").isNotNull(), F.monotonically_increasing_id())
+    rows = saved(rows.select("row", number.alias("number")), "numbered")
+    found = near_duplicates(rows.select("number", "row.text"), "number")
+    dropped = saved(found.where("NOT kept").select(F.col("doc_id").alias("number")), "near-copies")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

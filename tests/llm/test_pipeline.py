@@ -1,5 +1,7 @@
 """The corpus pipeline on a table of odd rows."""
 
+import random
+
 import corpus_pipeline
 from tests.llm import documents
 
@@ -21,3 +23,11 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
     empty = docs.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch).count() == 0
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    rng = random.Random(4)
+    text, unique = documents.sentence(rng, 60), documents.sentence(rng, 60)
+    rows = [(1, text), (2, text + " more"), (2, unique), (None, text)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in left.collect()} == {(1, text), (2, unique), (None, text)}
