@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billshift.llm.backtracking import encode_and_decode_bytes
 from billshift.llm.common import read_documents, saved
 from billshift.llm.encoding import read_definition
 from billshift.llm.exact import mark_copies
@@ -40,6 +41,17 @@ def encoded_fragments(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def encoded_bytes(spark: SparkSession, source: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the bytes decoded from them."""
+    done = encode_and_decode_bytes(read_documents(spark, source), tokenizer("byte_bpe_50k.tiktoken"))
+    return done.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """For each document the one that stays of all with an equal text."""
     found = mark_copies(read_documents(spark, source).select("doc_id", "text"))
