@@ -5,8 +5,9 @@ that starts there.  The encoder takes it if it goes with the token before,
 tries the token's shorter prefixes if not, and gives back the last token when
 none of them fits; places that led nowhere are never entered again, so the
 work grows with the piece's length.  Two tokens go together when merging
-their joined bytes by rank gives the same two tokens.  A sequence of which
-all neighbours go together is the one that merging the whole piece gives.
+their joined bytes by rank gives the same two tokens, which is remembered.  A
+sequence of which all neighbours go together is the one that merging the
+whole piece gives.
 
 Texts: null counts as empty, and an empty text has no ids.  Repeated rows are
 encoded one by one, an empty table gives an empty table, and the result holds
@@ -19,6 +20,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from billshift.llm.common import map_rows
 # How a text is split into pieces, which are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces, and pairs of tokens, that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def characters(of_class: str) -> set[str]:
@@ -42,8 +44,8 @@ def characters(of_class: str) -> set[str]:
 
 
 @lru_cache(maxsize=1)
-def disputed_characters() -> dict[str, str]:
-    """Characters that the regex package and tiktoken class differently, with a stand-in of tiktoken's class.
+def disputed_characters() -> tuple[frozenset[str], dict[int, str]]:
+    """Characters that the regex package and tiktoken class differently, and for each a stand-in of tiktoken's class.
 
     The two follow different versions of Unicode, so this concerns characters that the newer one has added.
     """
@@ -53,7 +55,7 @@ def disputed_characters() -> dict[str, str]:
     every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     disputed = letters.symmetric_difference(regex.findall(r"\p{L}", every))
     disputed |= digits.symmetric_difference(regex.findall(r"\p{N}", every))
-    return {c: "é" if c in letters else "0" if c in digits else "!" for c in disputed}
+    return frozenset(disputed), {ord(c): "é" if c in letters else "0" if c in digits else "!" for c in disputed}
 
 
 class BacktrackingEncoder:
@@ -65,99 +67,123 @@ class BacktrackingEncoder:
 
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        self.sizes = list(map(len, self.tokens))
+        # For each token the longest other one that it starts with.
+        self.shorter = [
+            next((self.ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), -1)
+            for token in self.tokens
+        ]
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             # Latin-1 gives each byte the character of its number.
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.split = regex.compile(SPLIT).findall
-        self.known: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.prefixes: dict[int, int | None] = {}
-
-    def merged(self, piece: bytes) -> list[int]:
-        """The tokens left when the neighbours of lowest rank are joined until none can be."""
-        parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            joined = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
-            lowest = min(joined)
-            if lowest == len(self.ranks):
-                break
-            at = joined.index(lowest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+        self.known: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
+        self.made_of: dict[int, tuple[int, int]] = {}
 
-    def go_together(self, left: int, right: int) -> bool:
-        found = self.pairs.get((left, right))
+    def halves(self, token: int) -> tuple[int, int]:
+        """The two tokens that merging joins last to make this one: neighbours of lowest rank go first."""
+        found = self.made_of.get(token)
         if found is None:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            found = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.pairs[left, right] = found
+            whole, ranks = self.tokens[token], self.ranks
+            parts = [whole[i : i + 1] for i in range(len(whole))]
+            while len(parts) > 2:
+                joined = [ranks.get(a + b, token) for a, b in zip(parts, parts[1:])]
+                at = joined.index(min(joined))
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            found = self.made_of[token] = (ranks[parts[0]], ranks[parts[1]])
         return found
 
-    def shorter(self, token: int) -> int | None:
-        """The longest token that the given one starts with."""
-        if token not in self.prefixes:
-            whole = self.tokens[token]
-            found = (self.ranks.get(whole[:size]) for size in range(len(whole) - 1, 0, -1))
-            self.prefixes[token] = next((t for t in found if t is not None), None)
-        return self.prefixes[token]
+    def go_together(self, left: int, right: int) -> bool:
+        """Whether merging leaves these two tokens as they are, side by side.
+
+        The merges are taken back, last one first.  Whenever the tokens that
+        then meet could have been joined before the merge just taken back, they
+        would have been.  Of equal merges the left one comes first.
+        """
+        asked = left * len(self.tokens) + right
+        tokens, sizes, known = self.tokens, self.sizes, self.ranks
+        next_merge = len(known)
+        while True:
+            if known.get(tokens[left] + tokens[right], next_merge) < next_merge:
+                found = False
+                break
+            if sizes[left] > 1 and (left > right or sizes[right] == 1):
+                next_merge, left = left, self.halves(left)[1]
+            elif sizes[right] > 1:
+                next_merge, right = right + 1, self.halves(right)[0]
+            else:
+                found = True
+                break
+        if len(self.pairs) > REMEMBERED:
+            self.pairs.clear()
+        self.pairs[asked] = found
+        return found
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        sizes, length = self.sizes, len(piece)
+        whole = self.ranks.get(piece)
+        if whole is not None:
+            return [whole]
+        sizes, pairs, count, length = self.sizes, self.pairs, len(self.tokens), len(piece)
         longest = [0] * length
         for last, token in self.automaton.iter(piece.decode("latin-1")):
             longest[last + 1 - sizes[token]] = token
         ids: list[int] = []
-        leads_nowhere = bytearray(length + 1)
-        at, token = 0, longest[0]
+        leads_nowhere = set()
+        at, before, token = 0, -1, longest[0]
         while True:
             end = at + sizes[token]
-            if not leads_nowhere[end] and (not ids or self.go_together(ids[-1], token)):
-                ids.append(token)
-                if end == length:
-                    return ids
-                at, token = end, longest[end]
-                continue
-            prefix = self.shorter(token)
-            if prefix is None:
-                leads_nowhere[at] = 1
+            if end not in leads_nowhere:
+                fits = before < 0 or pairs.get(before * count + token)
+                if fits or fits is None and self.go_together(before, token):
+                    ids.append(token)
+                    if end == length:
+                        return ids
+                    at, before, token = end, token, longest[end]
+                    continue
+            token = self.shorter[token]
+            if token < 0:
+                # Nothing fits here: go back to the token before, which the next turn will shorten.
+                leads_nowhere.add(at)
                 token = ids.pop()
                 at -= sizes[token]
-            else:
-                token = prefix
+                before = ids[-1] if ids else -1
 
     def pieces(self, text: str) -> list[str]:
-        if text.isascii() or disputed_characters().keys().isdisjoint(text):
+        if text.isascii():
+            return self.split(text)
+        disputed, stand_ins = disputed_characters()
+        if disputed.isdisjoint(text):
             return self.split(text)
         found, at = [], 0
-        for piece in self.split(text.translate(str.maketrans(disputed_characters()))):
+        for piece in self.split(text.translate(stand_ins)):
             found.append(text[at : at + len(piece)])
             at += len(piece)
         return found
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The text's ids; strings of special tokens in it are ordinary text."""
-        ids: list[int] = []
-        known = self.known
-        for piece in self.pieces(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.encode_piece(piece.encode())
-                if len(known) > REMEMBERED:
-                    known.clear()
-                if len(piece) < 100:
-                    known[piece] = found
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        pieces, known = self.pieces(text), self.known
+        found = list(map(known.get, pieces))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    piece = pieces[i]
+                    # The same new piece may have come before in this text.
+                    found[i] = ids = known.get(piece) or np.array(self.encode_piece(piece.encode()), "<i4").tobytes()
+                    if len(piece) < 100:
+                        known[piece] = ids
+            if len(known) > REMEMBERED:
+                known.clear()
+        return np.frombuffer(b"".join(found), "<i4")
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=2)

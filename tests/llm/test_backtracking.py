@@ -30,7 +30,7 @@ def test_ids_equal_the_librarys(ranks, library):
     alphabets = ["ab", "aeiou 's'll", "==== -_\n\t", "日本🎉é ́½x࢏౜", "0123456789 ", "the and ing"]
     for _ in range(5000):
         text = "".join(rng.choice(rng.choice(alphabets)) for _ in range(rng.randint(0, 60)))
-        assert coder.encode(text) == library.encode_ordinary(text)
+        assert coder.encode(text).tolist() == library.encode_ordinary(text)
         assert coder.decode(coder.encode(text)) == text.encode()
 
 
