@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billshift.llm.backtracking import encode_and_decode_bytes
+from billshift.llm.collocations import mine_phrases
 from billshift.llm.common import read_documents, saved
 from billshift.llm.encoding import read_definition
 from billshift.llm.exact import mark_copies
@@ -135,3 +136,8 @@ def language_scores(spark: SparkSession, source: str) -> DataFrame:
     """Log probability of each document; a seventh of the ids, chosen by checksum, is held out from training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(read_documents(spark, source), held_out)
+
+
+def phrases(spark: SparkSession, source: str) -> DataFrame:
+    """Each language's 2000 phrases whose words stand together most exclusively."""
+    return mine_phrases(read_documents(spark, source))
