@@ -43,7 +43,7 @@ HASHED = 1 << 62
 PAIR_BITS = 1 << 27
 
 TILE = 512  # numbers a side
-COUNTED_AT_ONCE = 4_000_000
+COUNTED_AT_ONCE = 1_000_000
 WORDS_COUNTED_AT_ONCE = 500_000
 TEXT_AT_ONCE = 1 << 22
 
@@ -156,7 +156,7 @@ def count_tiles(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     width = int(b.max(initial=0)) // TILE + 1
     tile = a // TILE * width + b // TILE
     members = np.bincount(tile)
-    filled = np.flatnonzero(members > TILE * TILE // 2)
+    filled = np.flatnonzero(members > TILE * TILE // 8)
     slot = np.full(len(members), -1)
     slot[filled] = np.arange(len(filled))
     slot = slot[tile]
@@ -205,7 +205,7 @@ class PairRanks:
 
 
 def number_blocks(blocks: Iterator, known: dict[str, dict[bytes, int]], complete: bool) -> Iterator[np.ndarray]:
-    """The words' numbers, -1 for each break, a few million at a time."""
+    """The words' numbers, -1 for each break, about a million at a time."""
     numbers: dict[str, WordNumbers] = {}
     waiting, size = [], 0
     for lang, words in blocks:
