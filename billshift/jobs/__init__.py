@@ -26,12 +26,12 @@ SQL_DIR = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what job ``name`` returns."""
+    """DuckDB SQL stating what job ``name`` returns; ``{other}`` in a file stands for the result of another job."""
     sql = (SQL_DIR / f"{name}.sql").read_text()
     if "plan_limits" in sql:
         limits = (SQL_DIR / "shared" / "plan_limits.sql").read_text()
         sql = re.sub("^WITH ", lambda _: "WITH " + limits, sql, count=1, flags=re.MULTILINE)
-    return sql
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"({reference_sql(other[1])})", sql)
 
 
 def reference_sql_names() -> list[str]:

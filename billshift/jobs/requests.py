@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from billshift.jobs import AS_OF
 from billshift.jobs.common import fresh_run_id, quarantined, runs_root, tables
 from billshift.operators import requests
+from billshift.plans import queue
 from billshift.plans.queue import run_request_queue
 from billshift.sources.tables import read_table
 
@@ -35,6 +36,19 @@ def request_queue_run(spark: SparkSession, source: str) -> DataFrame:
     return run_request_queue(given, requested, AS_OF, root=runs_root(spark), run_id=fresh_run_id("queue")).services
 
 
+def request_queue_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Apply and publish the queue; each credit in the new ledger with the request that granted it."""
+    given = tables(spark, source, *QUEUE_TABLES, "account_transactions")
+    requested = read_table(spark, source, "adjust_requests")
+    return run_request_queue(given, requested, AS_OF, root=runs_root(spark), run_id=fresh_run_id("queue")).credits
+
+
+def request_overlap(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of queued requests that would shift the same services."""
+    given = tables(spark, source, "package_names", "package_pricing", "services", "service_fields")
+    return queue.request_overlap(given, read_table(spark, source, "adjust_requests"), AS_OF)
+
+
 def request_queue_report(spark: SparkSession, source: str) -> DataFrame:
     """Per request: whether it ran, services changed and invoices voided."""
     return run_request_queue(tables(spark, source, *QUEUE_TABLES), read_table(spark, source, "adjust_requests"), AS_OF).report

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billshift.jobs import AS_OF
+from billshift.jobs import AS_OF, DAYS
 from billshift.jobs.common import (
     COMPENSATION_TABLES,
     DECIDING_TABLES,
@@ -26,7 +26,8 @@ from billshift.jobs.common import (
     tables,
     unpaid_links,
 )
-from billshift.operators import anomalies, reports, scopes, unpaid
+from billshift.operators import anomalies, forecast, notices, reports, scopes, unpaid
+from billshift.plans.checks import check_extension
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import DR3 as SHIFTED
 from billshift.plans.extension import (
@@ -34,14 +35,16 @@ from billshift.plans.extension import (
     find_changes,
     report_frame,
     run_extension,
+    service_changes,
     services_at,
     shifted_services,
 )
 from billshift.plans.restart import run_until_complete
 from billshift.plans.steps import Steps
+from billshift.plans.undo import undo_extension
 from billshift.sources import publish
 from billshift.sources.schemas import BILLING_SCHEMAS
-from billshift.sources.storage import RunFolder, open_run
+from billshift.sources.storage import RunFolder, open_run, run_records
 from billshift.sources.tables import BillingTables, read_table, read_tables
 
 RUN_ID_OPTION = "spark.billshift.runId"
@@ -88,6 +91,22 @@ def compensation_run(spark: SparkSession, source: str) -> DataFrame:
     return run_compensation(t, compensation_params(), root=runs_root(spark), run_id=fresh_run_id("compensate")).services
 
 
+def verify_published_run(spark: SparkSession, source: str) -> DataFrame:
+    """Publish an extension run and check its stored tables against its backup; what each step wrote as stated."""
+    t, root, name = tables(spark, source, *EXTENSION_TABLES), runs_root(spark), fresh_run_id("extend")
+    run_extension(t, extension_params(), root=root, run_id=name, check=check_extension)
+    return open_run(spark, root, name).read("checks")
+
+
+def undo_extension_run(spark: SparkSession, source: str) -> DataFrame:
+    """Undo an extension run after a compensation run; per changed service its dates and whether it was restored."""
+    t, root = tables(spark, source), runs_root(spark)
+    extended = run_extension(t, extension_params(), root=root, run_id=fresh_run_id("extend"))
+    now = t.replace(services=extended.services, invoices=extended.invoices, account_transactions=extended.transactions)
+    later = run_compensation(now, compensation_params(), root=root, run_id=fresh_run_id("compensate"))
+    return undo_extension(now.replace(services=later.services), root, extended.run_id, fresh_run_id("undo")).changes
+
+
 def _restartable(spark: SparkSession, kind: str, run_id: str | None, start):
     """Start a run, or go on with the one that carries the given id, until it is complete."""
     given = run_id or spark.conf.get(RUN_ID_OPTION, None)
@@ -202,6 +221,27 @@ def compensation_run_report(spark: SparkSession, source: str) -> DataFrame:
     return run.report_frame()
 
 
+def client_notices(spark: SparkSession, source: str) -> DataFrame:
+    """Per client that an extension run affects: moved renewal dates, voided invoices and credits."""
+    t = tables(spark, source, *DECIDING_TABLES)
+    found = find_changes(t, extension_params())
+    links = found.unpaid
+    voided = links.select("invoice_id", F.col("invoice_client_id").alias("client_id")).distinct()
+    credits = unpaid.invoice_credits(links).withColumnRenamed("paid", "amount")
+    return notices.client_notices(service_changes(found.trace), voided, credits, t["package_names"])
+
+
+def renewal_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Renewals and revenue per month and currency for a year, without and with the extension."""
+    t = tables(spark, source, "pricings", "package_names", "package_pricing", "services")
+    return forecast.renewal_revenue(t["services"], t["package_pricing"], t["pricings"], selected(t), AS_OF, DAYS)
+
+
 def run_history(spark: SparkSession, source: str) -> DataFrame:
     """Every published run with its parameters and the commit times of its tables."""
     return reports.run_history(read_table(spark, source, "runs"), read_table(spark, source, "run_commits"))
+
+
+def published_run_history(spark: SparkSession, root: str | None = None) -> DataFrame:
+    """The runs that these jobs have published under ``root`` (the shared run folder), listed in the same way."""
+    return reports.run_history(*run_records(spark, root or runs_root(spark)))

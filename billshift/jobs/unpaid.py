@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billshift.jobs import AS_OF, TOP_CLIENTS
-from billshift.jobs.common import tables, unpaid_links
+from billshift.jobs.common import EXTENSION_TABLES, extension_params, fresh_run_id, runs_root, tables, unpaid_links
 from billshift.operators import reports, unpaid, verify
+from billshift.plans.extension import run_extension
 
 UNPAID_TABLES = ("services", "package_names", "package_pricing", "service_invoices", "invoices")
 OUTPUT_COLUMNS = [
@@ -41,20 +42,19 @@ def unpaid_snapshot(spark: SparkSession, source: str) -> DataFrame:
     return unpaid.unpaid_snapshot(_links(spark, source))
 
 
-def _credits(spark: SparkSession, source: str, per_link: bool) -> DataFrame:
-    t = tables(spark, source, *UNPAID_TABLES, "account_transactions")
-    start = unpaid.max_transaction_id(t["account_transactions"])
-    return unpaid.refund_partial_payments(unpaid_links(t), AS_OF, start, per_link=per_link)
-
-
 def refund_partial_payments(spark: SparkSession, source: str) -> DataFrame:
     """One credit per partly paid unpaid invoice, to its lowest service's client."""
-    return _credits(spark, source, per_link=False)
+    t = tables(spark, source, *UNPAID_TABLES, "account_transactions")
+    start = unpaid.max_transaction_id(t["account_transactions"])
+    return unpaid.refund_partial_payments(unpaid_links(t), AS_OF, start)
 
 
 def refund_partial_payments_per_link(spark: SparkSession, source: str) -> DataFrame:
-    """One credit per partly paid unpaid link."""
-    return _credits(spark, source, per_link=True)
+    """Publish an extension run that credits each partly paid unpaid link; the rows it added to the ledger."""
+    t = tables(spark, source, *EXTENSION_TABLES)
+    run = run_extension(t, extension_params(per_link_credits=True), root=runs_root(spark), run_id=fresh_run_id("extend"))
+    added = run.transactions.join(t["account_transactions"].select("id"), "id", "left_anti")
+    return added.select(*unpaid.CREDIT_COLUMNS)
 
 
 def void_invoices(spark: SparkSession, source: str) -> DataFrame:

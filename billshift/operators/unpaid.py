@@ -114,6 +114,15 @@ def max_transaction_id(transactions: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
+def invoice_credits(unpaid: DataFrame, *more: str) -> DataFrame:
+    """Each partly paid invoice once: its id, paid amount, currency and the client of its lowest service id.
+
+    ``more`` names columns that are the same on all links of an invoice.
+    """
+    partial = unpaid.where(F.col("paid") > 0)
+    return partial.groupBy("invoice_id", "paid", "currency", *more).agg(F.min_by("client_id", "service_id").alias("client_id"))
+
+
 def refund_partial_payments(
     unpaid: DataFrame,
     as_of: str | dt.datetime,
@@ -128,15 +137,11 @@ def refund_partial_payments(
     New ids lie above ``start_id``: once per invoice they follow from the
     invoice id, so they need no numbering and a restart gives the same ones.
     """
-    partial = unpaid.where(F.col("paid") > 0)
     if per_link:
-        credits = partial.select("invoice_id", "service_id", "client_id", "paid", "currency")
+        credits = unpaid.where(F.col("paid") > 0).select("invoice_id", "service_id", "client_id", "paid", "currency")
         numbered = number_rows(credits, ["invoice_id", "service_id"], start_id)
     else:
-        credits = partial.groupBy("invoice_id", "paid", "currency").agg(
-            F.min_by("client_id", "service_id").alias("client_id")
-        )
-        numbered = credits.withColumn("id", F.lit(start_id + 1) + F.col("invoice_id"))
+        numbered = invoice_credits(unpaid).withColumn("id", F.lit(start_id + 1) + F.col("invoice_id"))
     return numbered.select(
         F.col("id").cast(T.LongType()).alias("id"),
         "client_id",

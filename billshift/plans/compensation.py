@@ -11,7 +11,7 @@ successfully.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from billshift.functions.columns import calendar_gap, null_safe_differs, shift_days
 from billshift.operators import audit, packages, scopes
 from billshift.plans.params import CompensationParams
-from billshift.plans.steps import Steps
+from billshift.plans.steps import Check, Steps
 from billshift.sources.storage import RunFolder
 from billshift.sources.tables import BillingTables
 
@@ -88,6 +88,29 @@ def report_frame(spark: SparkSession, report: dict[str, Any]) -> DataFrame:
     return spark.createDataFrame([tuple(report.get(k) for k in REPORT_FIELDS)], REPORT_DDL)
 
 
+@dataclass
+class Findings:
+    """What a compensation changes: selected packages, matching server fields and the trace."""
+
+    packages: DataFrame
+    scope: DataFrame
+    trace: DataFrame
+
+
+def find_changes(
+    tables: Mapping[str, DataFrame], params: CompensationParams, keep: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> Findings:
+    """Declare what the compensation changes in ``tables``; nothing is computed yet."""
+    services = tables["services"]
+    pkgs = keep(packages.match_packages(tables["package_names"], params.search))
+    scope = keep(
+        scopes.server_range_services(
+            services, tables["package_pricing"], tables["service_fields"], pkgs, params.server_min, params.server_max
+        )
+    )
+    return Findings(pkgs, scope, keep(compensation_trace(services, scope, params.days)))
+
+
 @dataclass
 class CompensationRun:
     params: CompensationParams
@@ -115,8 +138,9 @@ def run_compensation(
     resume: bool = False,
     after_write: Callable[[str], None] | None = None,
     backup: bool = True,
+    check: Check | None = None,
 ) -> CompensationRun:
-    """Run the compensation workflow; publishing works as in ``run_extension``."""
+    """Run the compensation workflow; publishing and ``check`` work as in ``run_extension``."""
     params.validate()
     folder = None
     if root is not None:
@@ -130,18 +154,8 @@ def run_compensation(
     services0 = tables["services"]
     finished = folder is not None and folder.done("audit")
     keep = (lambda df: df) if finished else steps.keep
-    pkgs = keep(packages.match_packages(tables["package_names"], params.search))
-    scope = keep(
-        scopes.server_range_services(
-            services0,
-            tables["package_pricing"],
-            tables["service_fields"],
-            pkgs,
-            params.server_min,
-            params.server_max,
-        )
-    )
-    trace = keep(compensation_trace(services0, scope, params.days))
+    found = find_changes(tables, params, keep)
+    pkgs, scope, trace = found.packages, found.scope, found.trace
     if finished:
         # Everything is written: read it back; the findings are computed only if someone reads them.
         services1, audit_rows = folder.read("services"), folder.read("audit")
@@ -167,7 +181,10 @@ def run_compensation(
             services1 = steps.publish({"services": new_services})["services"]
         if folder is not None:
             report.update(verify_stored(trace, services1, params.days))
-            steps.publish({"report": report_frame(folder.spark, report)})
+            totals = {"report": report_frame(folder.spark, report)}
+            if check is not None:
+                totals["checks"] = check(tables, {"services": services1}, params)
+            steps.publish(totals)
         audit_rows = steps.publish({"audit": _shift_events(trace)})["audit"]
         if folder is not None:
             # Published tables are read back from the run folder; the cached

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from billshift.functions.columns import calendar_gap, cycle_limit, null_safe_differs, shift_days
 from billshift.operators import audit, packages, scopes, unpaid
 from billshift.plans.params import ExtensionParams
-from billshift.plans.steps import Steps
+from billshift.plans.steps import Check, Steps
 from billshift.sources.storage import RunFolder
 from billshift.sources.tables import BillingTables
 
@@ -160,6 +160,13 @@ def changed_dates(trace: DataFrame) -> DataFrame:
     return trace.where(null_safe_differs(F.col(DR0), F.col(DR3))).select("id", F.col(DR3).alias("date_renews"))
 
 
+def service_changes(trace: DataFrame) -> DataFrame:
+    """The services whose renewal date the extension changes, with their client, package and both dates."""
+    return trace.where(null_safe_differs(F.col(DR0), F.col(DR3))).select(
+        "client_id", F.col("id").alias("service_id"), "package_id", F.col(DR0).alias("before_date"), F.col(DR3).alias("after_date")
+    )
+
+
 def shifted_services(trace: DataFrame) -> DataFrame:
     """service_id, package_id and new date_renews of the services that the last step shifts."""
     return trace.where(F.col(ELIGIBLE)).select(
@@ -319,6 +326,7 @@ def run_extension(
     resume: bool = False,
     after_write: Callable[[str], None] | None = None,
     backup: bool = True,
+    check: Check | None = None,
 ) -> ExtensionRun:
     """Run the extension workflow on ``tables``.
 
@@ -329,6 +337,10 @@ def run_extension(
     set; a resumed run reads committed tables back and redoes only the rest,
     so no date is shifted twice and no credit is appended twice.  Starting a
     complete run again reads its tables back and computes nothing.
+
+    The report of a published run holds what was found on the stored services.
+    ``check`` (see ``billshift.plans.checks``) compares all stored tables with
+    the backup, and its rows are stored as ``checks``.
     """
     params.validate()
     folder = None
@@ -371,7 +383,10 @@ def run_extension(
         if folder is not None:
             checks = verify_stored(found.trace, out["services"], params.days)
             report.update({name: n for name, n in checks.items() if report[name] is not None})
-            steps.publish({"report": report_frame(folder.spark, report)})
+            totals = {"report": report_frame(folder.spark, report)}
+            if check is not None:
+                totals["checks"] = check(tables, out, params)
+            steps.publish(totals)
         audit_rows = steps.publish({"audit": audit.audit_log(*_audit_events(found, params))})["audit"]
         if folder is not None:
             # Published tables are read back from the run folder; the cached

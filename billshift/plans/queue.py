@@ -28,6 +28,7 @@ from billshift.sources.storage import RunFolder
 from billshift.sources.tables import BillingTables
 
 REPORT_DDL = "request_id bigint, applied boolean, changed bigint, voided bigint"
+CREDITS_DDL = "request_id bigint, invoice_id bigint, client_id bigint, amount decimal(19,4), currency string"
 
 # Numbers (places in the queue) of the requests that select a service's package, void one of its
 # invoices, match its server and change its renewal date; and the date that the last one leaves.
@@ -142,12 +143,51 @@ def queue_trace(tables: BillingTables, pkgs: DataFrame, links: DataFrame | None,
     return rows.withColumn(FINAL, F.col("_end.renews")).withColumn(CHANGED, F.col("_end.changed")).drop("_end")
 
 
+def request_overlap(tables: BillingTables, requests: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of valid requests that would shift the same services, each judged alone and without repairs.
+
+    ``services`` counts the common ones and ``days`` is what both would shift
+    them by.  Each service lists its requests; equal lists are counted before
+    they are taken apart into pairs, so services are never joined to each other.
+    """
+    rows = sorted(valid_requests(requests).collect(), key=lambda row: row["request_id"])
+    queue = [request_params(row, as_of) for row in rows]
+    pkgs = selected_packages(tables["package_names"], queue)
+    links = scopes.selected_links(tables["package_pricing"], pkgs).join(pkgs, "package_id")
+    services = scopes.with_links(tables["services"], links).where("status = 'active' AND date_renews IS NOT NULL")
+    matches = server_matches(tables["service_fields"], queue)
+    if matches is None:
+        services = services.withColumn(SERVER, F.array().cast("array<int>"))
+    else:
+        services = services.join(matches.withColumnRenamed("service_id", "id"), "id", "left")
+    extending = F.array(*[F.lit(i) for i, p in enumerate(queue) if isinstance(p, ExtensionParams)]).cast("array<int>")
+    extended = F.when(scopes.is_eligible(as_of), F.array_intersect(SELECTED, extending))
+    compensated = F.array_intersect(SELECTED, SERVER)
+    none = F.array().cast("array<int>")
+    shifted = F.sort_array(F.concat(F.coalesce(extended, none), F.coalesce(compensated, none))).alias("shifted")
+    lists = services.select(shifted).where(F.size("shifted") > 1).groupBy("shifted").agg(F.count(F.lit(1)).alias("n"))
+    firsts = lists.select("shifted", "n", F.explode("shifted").alias("one"))
+    pairs = firsts.select("n", "one", F.explode(F.filter("shifted", lambda i: i > F.col("one"))).alias("other"))
+    known = F.array(*[F.struct(F.lit(r["request_id"]).cast("bigint").alias("id"), F.lit(r["days"]).cast("bigint").alias("days")) for r in rows])
+    request = lambda name: F.element_at(known, F.col(name) + 1)
+    return pairs.groupBy("one", "other").agg(F.sum("n").alias("services")).select(
+        request("one")["id"].alias("first_request"),
+        request("other")["id"].alias("second_request"),
+        "services",
+        (request("one")["days"] + request("other")["days"]).alias("days"),
+    )
+
+
 @dataclass
 class QueueResult:
-    """The tables that a queue changes, as its last request leaves them, and its report."""
+    """The tables that a queue changes, as its last request leaves them, its report and its credits.
+
+    ``credits`` names the request and the invoice of every new ledger row.
+    """
 
     changed: dict[str, DataFrame]
     report: DataFrame
+    credits: DataFrame
 
 
 def apply_requests(
@@ -166,7 +206,7 @@ def apply_requests(
     given = requests.select("request_id").distinct()
     if not rows:
         none = [F.lit(False).alias("applied"), F.lit(0).cast("bigint").alias("changed"), F.lit(0).cast("bigint").alias("voided")]
-        return QueueResult({}, given.select("request_id", *none))
+        return QueueResult({}, given.select("request_id", *none), given.sparkSession.createDataFrame([], CREDITS_DDL))
     queue = [request_params(row, as_of) for row in rows]
     pkgs = selected_packages(tables["package_names"], queue)
     links = voided_links(tables, pkgs, queue)
@@ -174,23 +214,27 @@ def apply_requests(
         links = keep(links)
     trace = queue_trace(tables, pkgs, links, queue)
     changed = {"services": services_at(trace, tables["services"].columns, FINAL)}
+    credits = given.sparkSession.createDataFrame([], CREDITS_DDL)
+    ids = F.array(*[F.lit(row["request_id"]).cast("bigint") for row in rows])
     one = F.lit(1).alias("n")
     events = pkgs.select(F.explode(SELECTED).alias("number"), F.lit("applied").alias("event"), one)
     events = events.union(trace.select(F.explode(CHANGED), F.lit("changed"), one))
     if links is not None:
         changed["invoices"] = unpaid.void_invoices(tables["invoices"], links)
+        credits = unpaid.invoice_credits(links, "number").select(
+            F.element_at(ids, F.col("number") + 1).alias("request_id"), "invoice_id", "client_id", F.col("paid").alias("amount"), "currency"
+        )
         if "account_transactions" in tables:
             ledger = tables["account_transactions"]
-            credits = unpaid.refund_partial_payments(links, as_of, unpaid.max_transaction_id(ledger))
-            changed["account_transactions"] = unpaid.append_credits(ledger, credits)
+            new = unpaid.refund_partial_payments(links, as_of, unpaid.max_transaction_id(ledger))
+            changed["account_transactions"] = unpaid.append_credits(ledger, new)
         events = events.union(links.select("number", "invoice_id").distinct().select("number", F.lit("voided"), one))
-    ids = F.array(*[F.lit(row["request_id"]).cast("bigint") for row in rows])
     count = lambda event: F.coalesce(F.sum(F.when(F.col("event") == event, F.col("n"))), F.lit(0)).cast("bigint")
     totals = events.groupBy(F.element_at(ids, F.col("number") + 1).alias("request_id")).agg(
         (count("applied") > 0).alias("applied"), count("changed").alias("changed"), count("voided").alias("voided")
     )
     report = given.join(totals, "request_id", "left").fillna(False, ["applied"]).fillna(0, ["changed", "voided"])
-    return QueueResult(changed, report)
+    return QueueResult(changed, report, credits)
 
 
 @dataclass
@@ -198,6 +242,7 @@ class QueueRun:
     tables: BillingTables
     validation: DataFrame
     report: DataFrame
+    credits: DataFrame
 
     @property
     def services(self) -> DataFrame:
@@ -211,21 +256,22 @@ def run_request_queue(
     root: str | None = None,
     run_id: str | None = None,
     resume: bool = False,
+    after_write: Callable[[str], None] | None = None,
 ) -> QueueRun:
     """Apply every valid request in order, each on the tables left before.
 
     Invalid requests are recorded with their reason and skipped; with
     ``root`` the inputs, the queue among them, are backed up once before the
-    first request, and the final services, invoices and ledger are published
-    with the validation table and, last, the report.
+    first request, and the final services, invoices, ledger and credits are
+    published with the validation table and, last, the report.
     """
     if root is None:
         result = apply_requests(tables, adjust_requests, as_of)
-        return QueueRun(tables.replace(**result.changed), request_validation(adjust_requests), result.report)
+        return QueueRun(tables.replace(**result.changed), request_validation(adjust_requests), result.report, result.credits)
     if run_id is None:
         raise ValueError("a published queue run needs a run_id")
     folder = RunFolder(tables["services"].sparkSession, root, run_id).open({"mode": "queue", "as_of": as_of}, resume)
-    steps = Steps(folder)
+    steps = Steps(folder, after_write)
     copies = steps.backup({**tables, "adjust_requests": adjust_requests})
     adjust_requests = copies.pop("adjust_requests")
     tables = BillingTables(copies)
@@ -234,8 +280,8 @@ def run_request_queue(
         checks = {"request_validation": request_validation(adjust_requests), "rejected_requests": rejected_requests(adjust_requests)}
         steps.publish(checks)
         result = apply_requests(tables, adjust_requests, as_of, steps.keep)
-        steps.publish({name: result.changed.get(name, tables[name]) for name in names})
+        steps.publish({**{name: result.changed.get(name, tables[name]) for name in names}, "credits": result.credits})
         steps.publish({"report": result.report})
         steps.release()
     final = {name: folder.read(name) for name in names}
-    return QueueRun(tables.replace(**final), folder.read("request_validation"), folder.read("report"))
+    return QueueRun(tables.replace(**final), folder.read("request_validation"), folder.read("report"), folder.read("credits"))

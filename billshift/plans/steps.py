@@ -11,12 +11,16 @@ can resume from them.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from billshift.sources.storage import RunFolder
 
+# Compares stored tables with the backup, given (backup, stored tables, parameters): step, total, matched.
+Check = Callable[[Mapping[str, DataFrame], Mapping[str, DataFrame], Any], DataFrame]
+
 
 class Steps:
     def __init__(self, folder: RunFolder | None = None, after_write: Callable[[str], None] | None = None):

@@ -2,8 +2,9 @@
 
 Layout under ``<root>/<run_id>/``:
 
-* ``_run``      one row with the run's parameters; created first with
-                ``errorifexists``, so a second run with the same id fails.
+* ``_claim``    an empty file, created first; the file system lets only one
+                start create it, so of two with the same id one fails.
+* ``_run``      one row with the run's parameters and its start.
 * ``_commits``  the commit log, one small Parquet file appended per
                 completed write: ``(name, path, rows)``.
 * ``<name>/attempt-<token>``  the data of each write.  A stopped write
@@ -25,8 +26,10 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -39,6 +42,15 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), False),
+        T.StructField("params", T.StringType(), False),
+        T.StructField("started_at", T.TimestampNTZType(), True),
+    ]
+)
+
+
 class RunExists(RuntimeError):
     """A run with this id already exists and resuming was not asked for."""
 
@@ -72,6 +84,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists. Of several callers at the same moment one succeeds."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        if system.getScheme() == "file":
+            # Hadoop's local file system looks first and creates then, which isn't exclusive.
+            local = jvm.java.io.File(file.toUri().getPath())
+            local.getParentFile().mkdirs()
+            return local.createNewFile()
+        system.create(file, False).close()
+        return True
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName() or system.exists(file):
+            return False
+        raise
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 @dataclass
 class RunFolder:
     """One run's folder with its commit log."""
@@ -89,6 +124,7 @@ class RunFolder:
         """Create the run, or reopen it when ``resume`` is set.
 
         Reopening checks that the parameters are the ones the run began with.
+        A start that was stopped before it wrote them can be resumed as well.
         """
         record = json.dumps(params, sort_keys=True, default=str)
         run_path = f"{self.path}/_run"
@@ -99,12 +135,17 @@ class RunFolder:
             if stored != record:
                 raise RunParametersDiffer(f"run {self.run_id} was started with {stored}")
         else:
-            frame = self.spark.createDataFrame([(self.run_id, record)], "run_id string, params string")
-            # A start that was stopped during this write left no readable record; this one takes its place.
+            if not claim(self.spark, f"{self.path}/_claim") and not resume:
+                raise RunExists(f"run {self.run_id} was already started under {self.root}")
+            frame = self.spark.createDataFrame([(self.run_id, record, now())], RUN_SCHEMA)
             frame.coalesce(1).write.mode("append").parquet(run_path)
         self.commits = self._read_commits()
         return self
 
+    def parameters(self) -> dict:
+        """The parameters that the run was started with."""
+        return json.loads(self.spark.read.parquet(f"{self.path}/_run").first()["params"])
+
     def _read_commits(self) -> dict[str, tuple[str, int | None]]:
         log = f"{self.path}/_commits"
         if not path_exists(self.spark, log):
@@ -163,9 +204,9 @@ class RunFolder:
             else:
                 with ThreadPoolExecutor(max_workers=min(parallel, len(pending))) as pool:
                     results = list(pool.map(one, pending))
-            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            at = now()
             entry = self.spark.createDataFrame(
-                [(name, target, rows, now) for name, target, rows in results], COMMIT_SCHEMA
+                [(name, target, rows, at) for name, target, rows in results], COMMIT_SCHEMA
             )
             entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
             for name, target, rows in results:
@@ -180,7 +221,7 @@ class RunFolder:
         if not self.done(name):
             path, rows = self.commits[existing]
             entry = self.spark.createDataFrame(
-                [(name, path, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+                [(name, path, rows, now())],
                 COMMIT_SCHEMA,
             )
             entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
@@ -198,3 +239,26 @@ def open_run(spark: SparkSession, root: str, run_id: str) -> RunFolder:
     folder = RunFolder(spark, root, run_id)
     folder.commits = folder._read_commits()
     return folder
+
+
+# The parameters of a run that its history shows.
+SHOWN = "mode string, keyword string, exclude_ids array<bigint>, server_min int, server_max int, days int, fix_unpaid boolean, fix_abnormal boolean"
+
+
+def run_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every run under ``root`` as rows of ``runs`` and ``run_commits``.
+
+    All run folders are read at once; run ids are text here.
+    """
+    started = spark.read.schema(RUN_SCHEMA).parquet(f"{root.rstrip('/')}/*/_run")
+    runs = started.select("run_id", "started_at", F.from_json("params", SHOWN).alias("p")).select("run_id", "started_at", "p.*")
+    for name in ("fix_unpaid", "fix_abnormal"):
+        runs = runs.withColumn(name, F.when(F.col("mode") == "compensate", False).otherwise(F.col(name)))
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/*/_commits")
+    table = F.when(F.col("name") == "audit", "audit_log").otherwise(F.col("name"))
+    return runs, commits.select(
+        F.regexp_extract("_metadata.file_path", "([^/]+)/_commits/", 1).alias("run_id"),
+        table.alias("table_name"),
+        "committed_at",
+        F.col("rows").alias("row_count"),
+    )

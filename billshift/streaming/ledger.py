@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,24 @@ class StreamFolders:
         return f"{self.root}/output/{name}"
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks rather than in their memory.
+
+    A query takes the session's options when it starts, so they are put back at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def _run(query_df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool):
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
@@ -91,10 +111,11 @@ def stream_ledger_dedup(
 ):
     """Start the two dedup queries: rows with a gateway reference are reduced
     to their smallest id per reference; rows without one pass straight to a
-    Parquet file sink."""
+    Parquet file sink.  One entry per reference is kept for good, on disk."""
     stream = file_stream(spark, path, ACCOUNT_TRANSACTIONS, max_files_per_trigger)
     sink = KeyedUpdateSink(spark, folders.output("dedup_referenced"), ["gateway_ref"])
-    q1 = _run(first_by_gateway_ref(stream), sink, folders.checkpoint("dedup_referenced"), "update", available_now)
+    with state_on_disk(spark):
+        q1 = _run(first_by_gateway_ref(stream), sink, folders.checkpoint("dedup_referenced"), "update", available_now)
     plain = file_stream(spark, path, ACCOUNT_TRANSACTIONS, max_files_per_trigger).where(F.col("gateway_ref").isNull())
     q2 = _run(plain, folders.output("dedup_unreferenced"), folders.checkpoint("dedup_unreferenced"), "append", available_now)
     return (q1, q2), sink

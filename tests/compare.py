@@ -34,6 +34,8 @@ def _norm(value):
         return value
     if isinstance(value, int):
         return value
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

@@ -1,6 +1,7 @@
 """Published runs: backups, refusing a used run id, restarts, merging."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from billshift.plans.queue import run_request_queue
 from billshift.plans.restart import run_until_complete
 from billshift.sources import publish
 from billshift.sources.schemas import ADJUST_REQUESTS, SchemaMismatch
-from billshift.sources.storage import RunExists, RunParametersDiffer, open_run
+from billshift.sources.storage import RunExists, RunFolder, RunParametersDiffer, claim, open_run
 from billshift.sources.tables import BillingTables, read_table
 from tests import compare, fixture_a
 from tests.conftest import source
@@ -270,3 +271,67 @@ def test_one_faulty_file_fails_the_load(spark, scratch, fault):
         part.write.mode("append").parquet(f"{scratch}/services.parquet")
     with pytest.raises(SchemaMismatch, match="client_id"):
         read_table(spark, scratch, "services", every_file=True)
+
+
+def test_a_stopped_queue_publishes_each_credit_once(spark, scratch):
+    given = {name: read_table(spark, source("odd"), name) for name in (*requests.QUEUE_TABLES, "account_transactions")}
+    requested = read_table(spark, source("odd"), "adjust_requests")
+
+    def stop(name):
+        if name == "account_transactions":
+            raise Stop(name)
+
+    start = lambda **more: run_request_queue(BillingTables(given), requested, root=scratch, run_id="q1", **more)
+    with pytest.raises(Stop):
+        start(after_write=stop)
+    run = start(resume=True)
+    credits, ledger = run.credits, run.tables["account_transactions"]
+    assert credits.count() == credits.select("invoice_id").distinct().count() > 0
+    new = ledger.join(given["account_transactions"], "id", "left_anti")
+    columns = ("client_id", "amount", "currency")
+    assert rows(new.select(*columns)) == rows(credits.select(*columns))
+    assert new.select("id").distinct().count() == new.count()
+    assert ledger.count() == given["account_transactions"].count() + new.count()
+
+
+def test_credits_per_link_are_in_the_published_ledger(spark, t, scratch):
+    run = run_extension(t, ExtensionParams(exclude_ids=(3,), as_of=AS_OF, per_link_credits=True), root=scratch, run_id="r1")
+    stored = open_run(spark, scratch, "r1").read("account_transactions")
+    new = stored.join(t["account_transactions"], "id", "left_anti")
+    assert new.count() == run.report["credits"] == run.unpaid.where("paid > 0").count()
+    assert stored.count() == t["account_transactions"].count() + new.count()
+
+
+def test_published_runs_are_listed(spark, t, scratch):
+    def stop(name):
+        if name == "services":
+            raise Stop(name)
+
+    run_compensation(t, CompensationParams(as_of=AS_OF), root=scratch, run_id="whole")
+    with pytest.raises(Stop):
+        run_extension(t, PARAMS, root=scratch, run_id="stopped", after_write=stop)
+    listed = {r["run_id"]: r for r in runs.published_run_history(spark, scratch).collect()}
+    assert set(listed) == {"whole", "stopped"}
+    whole, stopped = listed["whole"], listed["stopped"]
+    assert whole["has_audit"] and whole["started_at"] < whole["services_at"] < whole["audit_at"]
+    assert (whole["mode"], whole["server_min"], whole["exclude_ids"], whole["fix_unpaid"]) == ("compensate", 10, None, False)
+    assert not stopped["has_audit"] and stopped["audit_at"] is None and stopped["exclude_ids"] == [3]
+
+
+def test_one_of_two_simultaneous_starts_goes_on(spark, scratch):
+    def start(number):
+        try:
+            RunFolder(spark, scratch, "same").open({"mode": "test"}, resume=False)
+            return True
+        except RunExists:
+            return False
+
+    with ThreadPoolExecutor(8) as pool:
+        assert sum(pool.map(start, range(8))) == 1
+
+
+def test_a_start_stopped_after_its_claim_can_be_resumed(spark, scratch):
+    assert claim(spark, f"{scratch}/early/_claim") and not claim(spark, f"{scratch}/early/_claim")
+    with pytest.raises(RunExists):
+        RunFolder(spark, scratch, "early").open({"mode": "test"}, resume=False)
+    RunFolder(spark, scratch, "early").open({"mode": "test"}, resume=True)
