@@ -70,15 +70,14 @@ def check_extension(backup: Mapping[str, DataFrame], stored: Mapping[str, DataFr
     """
     found = extension.find_changes(backup, params)
     links, ahead, shifted = F.col(extension.LINKS), F.col(extension.ABNORMAL), F.col(extension.ELIGIBLE)
-    touched = (links > 0) | ahead | shifted
     last = F.col("date_last_renewed")
     reset = F.col("_stored") == F.when(shifted, shift_days(last, params.days)).otherwise(last)
     moved = calendar_gap(F.col(extension.DR2), F.col("_stored")) == params.days
     dates = {"rollback": (links, reset), "reset": (ahead.cast("int"), reset), "shift": (shifted.cast("int"), moved)}
     columns = backup["services"].columns
     parts = [
-        _dates(_with_stored_date(found.trace.where(touched), stored["services"]), dates),
-        stored_alike(found.trace.where(~touched).select(*columns), stored["services"], "untouched"),
+        _dates(_with_stored_date(found.touched, stored["services"]), dates),
+        stored_alike(found.trace.where(~extension.is_touched()).select(*columns), stored["services"], "untouched"),
     ]
     if found.unpaid is not None:
         voided = found.unpaid.select(F.col("invoice_id").alias("id")).distinct()

@@ -90,11 +90,12 @@ def report_frame(spark: SparkSession, report: dict[str, Any]) -> DataFrame:
 
 @dataclass
 class Findings:
-    """What a compensation changes: selected packages, matching server fields and the trace."""
+    """What a compensation changes: selected packages, matching server fields, the trace and its touched rows."""
 
     packages: DataFrame
     scope: DataFrame
     trace: DataFrame
+    touched: DataFrame
 
 
 def find_changes(
@@ -108,7 +109,9 @@ def find_changes(
             services, tables["package_pricing"], tables["service_fields"], pkgs, params.server_min, params.server_max
         )
     )
-    return Findings(pkgs, scope, keep(compensation_trace(services, scope, params.days)))
+    trace = compensation_trace(services, scope, params.days)
+    # The whole trace is read once, to write the new table; only the touched rows are worth keeping.
+    return Findings(pkgs, scope, trace, keep(trace.where(F.col(FIELDS) > 0)))
 
 
 @dataclass
@@ -155,7 +158,7 @@ def run_compensation(
     finished = folder is not None and folder.done("audit")
     keep = (lambda df: df) if finished else steps.keep
     found = find_changes(tables, params, keep)
-    pkgs, scope, trace = found.packages, found.scope, found.trace
+    pkgs, scope, trace, touched = found.packages, found.scope, found.trace, found.touched
     if finished:
         # Everything is written: read it back; the findings are computed only if someone reads them.
         services1, audit_rows = folder.read("services"), folder.read("audit")
@@ -170,7 +173,7 @@ def run_compensation(
             F.count_distinct("service_id").alias("services"),
             F.count_if(F.col("_named").isNull()).alias("unlisted"),
         )
-        report = {**counts.first().asDict(), **trace_report(trace, params.days)}
+        report = {**counts.first().asDict(), **trace_report(touched, params.days)}
         if report["matches"] == 0 and folder is not None and backup:
             # Nothing to shift: publish the backup copy instead of a new one.
             services1 = folder.alias("services", "backup_services")
@@ -180,12 +183,12 @@ def run_compensation(
             )
             services1 = steps.publish({"services": new_services})["services"]
         if folder is not None:
-            report.update(verify_stored(trace, services1, params.days))
+            report.update(verify_stored(touched, services1, params.days))
             totals = {"report": report_frame(folder.spark, report)}
             if check is not None:
                 totals["checks"] = check(tables, {"services": services1}, params)
             steps.publish(totals)
-        audit_rows = steps.publish({"audit": _shift_events(trace)})["audit"]
+        audit_rows = steps.publish({"audit": _shift_events(touched)})["audit"]
         if folder is not None:
             # Published tables are read back from the run folder; the cached
             # working sets are no longer needed (frames built on them recompute).

@@ -103,13 +103,19 @@ def extension_trace(
     )
 
 
+def is_touched() -> Column:
+    """Whether a step of the run looks at the service; all others keep their row and count nowhere."""
+    return (F.col(LINKS) > 0) | F.col(ABNORMAL) | F.col(ELIGIBLE)
+
+
 @dataclass
 class Findings:
-    """What an extension changes: selected packages, unpaid links and the trace."""
+    """What an extension changes: selected packages, unpaid links, the trace and its touched rows."""
 
     packages: DataFrame
     unpaid: DataFrame | None
     trace: DataFrame
+    touched: DataFrame
 
     def totals(self, params: ExtensionParams) -> dict[str, Any]:
         """The total of every step; an empty package selection fails."""
@@ -128,7 +134,7 @@ class Findings:
                 F.count_distinct("invoice_id").alias("voided"),
             )
             report.update(summary.first().asDict())
-        report.update(trace_report(self.trace, params))
+        report.update(trace_report(self.touched, params))
         if not params.fix_unpaid:
             report["rolled_back"] = report["unpaid_matched"] = None
         if not params.fix_abnormal:
@@ -152,7 +158,9 @@ def find_changes(
     links = None
     if params.fix_unpaid:
         links = keep(unpaid.unpaid_renewals(services, pricing, tables["service_invoices"], tables["invoices"], pkgs))
-    return Findings(pkgs, links, keep(extension_trace(services, plan_links, links, params)))
+    trace = extension_trace(services, plan_links, links, params)
+    # The whole trace is read once, to write the new table; only the touched rows are worth keeping.
+    return Findings(pkgs, links, trace, keep(trace.where(is_touched())))
 
 
 def changed_dates(trace: DataFrame) -> DataFrame:
@@ -187,7 +195,7 @@ def verify_stored(trace: DataFrame, stored: DataFrame, days: int) -> dict[str, i
     must lie exactly ``days`` after its date before the shift.  A shifted
     service without a stored date counts as mismatched.
     """
-    touched = trace.where((F.col(LINKS) > 0) | F.col(ABNORMAL) | F.col(ELIGIBLE))
+    touched = trace.where(is_touched())
     found = stored.select(F.col("id").alias("_sid"), F.col("date_renews").alias("_stored"))
     dlr, el = F.col("date_last_renewed"), F.col(ELIGIBLE)
     reset = F.col("_stored") == F.when(el, shift_days(dlr, days)).otherwise(dlr)
@@ -236,7 +244,7 @@ def _events(trace: DataFrame, event: str, flag: Column, before: str, after: str)
 
 
 def _audit_events(found: Findings, params: ExtensionParams) -> list[DataFrame]:
-    trace = found.trace
+    trace = found.touched
     events = [audit.audit_events("PACKAGE", found.packages, "package_id")]
     if params.fix_unpaid:
         events.append(audit.audit_events("UNPAID", found.unpaid, "service_id", "invoice_id"))
@@ -381,7 +389,7 @@ def run_extension(
             published["account_transactions"] = unpaid.append_credits(ledger, credits)
         out = steps.publish(published)
         if folder is not None:
-            checks = verify_stored(found.trace, out["services"], params.days)
+            checks = verify_stored(found.touched, out["services"], params.days)
             report.update({name: n for name, n in checks.items() if report[name] is not None})
             totals = {"report": report_frame(folder.spark, report)}
             if check is not None:
