@@ -12,6 +12,7 @@ from billshift.jobs import quality, requests, runs
 from billshift.plans import compensation, extension
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import run_extension
+from billshift.plans.history import published_run_history
 from billshift.plans.params import CompensationParams, ExtensionParams
 from billshift.plans.queue import run_request_queue
 from billshift.plans.restart import run_until_complete
@@ -310,7 +311,7 @@ def test_published_runs_are_listed(spark, t, scratch):
     run_compensation(t, CompensationParams(as_of=AS_OF), root=scratch, run_id="whole")
     with pytest.raises(Stop):
         run_extension(t, PARAMS, root=scratch, run_id="stopped", after_write=stop)
-    listed = {r["run_id"]: r for r in runs.published_run_history(spark, scratch).collect()}
+    listed = {r["run_id"]: r for r in published_run_history(spark, scratch).collect()}
     assert set(listed) == {"whole", "stopped"}
     whole, stopped = listed["whole"], listed["stopped"]
     assert whole["has_audit"] and whole["started_at"] < whole["services_at"] < whole["audit_at"]
