@@ -111,7 +111,8 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """The place of each token piece of the documents in sequences of 2048 tokens."""
     pieces = token_pieces(read_documents(spark, source), tokenizer("byte_bpe_50k.json"))
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(saved(pieces, "pieces"))
+    packed = pack(saved(pieces, "pieces"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_files(spark: SparkSession, source: str) -> DataFrame:
