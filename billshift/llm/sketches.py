@@ -86,9 +86,7 @@ def peeled(cells: str) -> str:
     """SQL for the number of keys recovered from a difference, or null if some remain."""
     single = f"""array_distinct(filter(state.cells, c ->
         abs(c.n) = 1 AND (xxhash64(c.key & ~{CHECK_BITS}L) & {CHECK_BITS}L) = (c.key & {CHECK_BITS}L)))"""
-    without = f"""zip_with(state.cells, {PLACES}, (cell, place) -> aggregate(
-        filter(taken, k -> {_falls("k.key", "place")}), cell,
-        (left, k) -> named_struct('n', left.n - k.n, 'key', left.key ^ k.key)))"""
+    without = subtracted("state.cells", sketch("taken"))
     return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', 0, 'going', true),
         (state, round) -> if(NOT state.going, state, element_at(transform(array({single}), taken ->
             if(size(taken) = 0, named_struct('cells', state.cells, 'found', state.found, 'going', false),
@@ -122,11 +120,13 @@ def recovered(pairs: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, done).groupBy("id").agg(F.sum("found").alias("found"))
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next``, the text of the next document by ``doc_id``; the first follows the last.
+def with_next(docs: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """Add ``facts`` on each text, and the next document's text and facts as ``next`` and ``next_<fact>``.
 
-    Documents are dealt out by ranges of the id, and the first document of
-    each range is also put at the end of the range before it.
+    Documents follow each other by ``doc_id``, and the first follows the last.
+    They are dealt out by ranges of the id, and the first document of each
+    range is also put at the end of the range before it.  Facts are found once
+    the documents have moved, so only texts are shuffled.
     """
     docs = docs.withColumn("_range", range_bucket(docs, "doc_id", 4 * shuffle_partitions(docs.sparkSession)))
     firsts = [tuple(r) for r in docs.groupBy("_range").agg(F.min("doc_id")).orderBy("_range").collect()]
@@ -136,8 +136,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     ends = docs.join(follows, F.col("doc_id").eqNullSafe(F.col("_first")))
     ends = ends.select("doc_id", "text", F.col("_before").alias("_range"), F.lit(True).alias("_end"))
     dealt = docs.withColumn("_end", F.lit(False)).unionByName(ends)
+    dealt = dealt.repartition("_range").sortWithinPartitions("_range", "_end", "doc_id", "text")
+    for name, fact in facts.items():
+        dealt = dealt.withColumn(name, fact)
     order = Window.partitionBy("_range").orderBy("_end", "doc_id", "text")
-    return dealt.withColumn("next", F.lead("text").over(order)).where(~F.col("_end")).drop("_range", "_end")
+    following = {"next": F.lead("text").over(order)} | {f"next_{name}": F.lead(name).over(order) for name in facts}
+    return dealt.withColumns(following).where(~F.col("_end")).drop("_range", "_end")
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,13 +151,20 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     beginning.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     """
-    texts = with_next_text(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    cells = lambda keys: F.expr(sketch(_signed(keys, 1)))
+    texts = with_next(texts, {"keys": passage_keys(F.col("text")), "cells": cells("keys")})
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next", F.lit(1), half))
-    rows = texts.select("doc_id", "text", "next", edited.alias("edited"))
-    keys = {f"{name}_keys": passage_keys(F.col(name)) for name in ("text", "edited", "next")}
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), *[k.alias(n) for n, k in keys.items()])
-    rows = rows.withColumns({f"{name}_cells": F.expr(sketch(_signed(f"{name}_keys", 1))) for name in ("text", "edited", "next")})
+    rows = texts.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        edited.alias("edited"),
+        *[F.col(f"{before}{kind}").alias(f"{name}_{kind}") for name, before in (("text", ""), ("next", "next_")) for kind in ("keys", "cells")],
+    )
+    rows = rows.withColumns({"edited_sha256": F.sha2("edited", 256), "edited_keys": passage_keys(F.col("edited"))})
+    rows = rows.withColumn("edited_cells", cells("edited_keys"))
+    keys = [f"{name}_keys" for name in ("text", "edited", "next")]
     found = {f"{name}_found": F.expr(peeled(subtracted("text_cells", f"{name}_cells"))) for name in ("edited", "next")}
     rows = rows.withColumns(found).select(
         F.monotonically_increasing_id().alias("id"),
