@@ -112,6 +112,15 @@ RUN_COMMITS = _schema(
     ("row_count", T.LongType()),
 )
 
+RENEWAL_CYCLES = _schema(
+    ("service_id", T.LongType()),
+    ("period_start", T.DateType()),
+    ("period_end", T.DateType()),
+    ("amount", MONEY),
+    ("currency", T.StringType()),
+    ("date_paid", T.DateType()),
+)
+
 # The eight billing tables, in the order they are loaded and backed up.
 BILLING_SCHEMAS: dict[str, T.StructType] = {
     "pricings": PRICINGS,
@@ -129,6 +138,7 @@ ALL_SCHEMAS: dict[str, T.StructType] = {
     "adjust_requests": ADJUST_REQUESTS,
     "runs": RUNS,
     "run_commits": RUN_COMMITS,
+    "renewal_cycles": RENEWAL_CYCLES,
 }
 
 

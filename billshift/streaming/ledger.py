@@ -106,6 +106,12 @@ def first_by_gateway_ref(transactions: DataFrame) -> DataFrame:
     )
 
 
+def without_repeated_callbacks(transactions: DataFrame) -> DataFrame:
+    """A whole ledger reduced the same way: the first row per gateway reference, and all rows without one."""
+    first = first_by_gateway_ref(transactions).select("row.*")
+    return first.unionByName(transactions.where(F.col("gateway_ref").isNull()).select(*first.columns))
+
+
 def stream_ledger_dedup(
     spark: SparkSession, path: str, folders: StreamFolders, available_now: bool = True, max_files_per_trigger=None
 ):

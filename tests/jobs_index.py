@@ -2,7 +2,7 @@
 
 import importlib
 
-MODULES = ["packages", "scope", "unpaid", "anomalies", "servers", "quality", "runs", "requests", "streams"]
+MODULES = ["packages", "scope", "unpaid", "anomalies", "servers", "quality", "runs", "requests", "streams", "payments"]
 
 # Jobs whose rows come in a defined order.
 ORDERED = {
