@@ -189,7 +189,10 @@ def write_token_files(docs: DataFrame, definition: str) -> tuple[DataFrame, Data
             yield finished()
 
     schema = "part int, block long, start long, doc_ids array<long>, lengths array<int>, bits binary, checkpoints array<long>"
-    return saved(map_rows(tokens, blocks, schema, batch=8), "token-blocks", compression="none"), code_table
+    # Four parts or so make a file, and files follow each other in ascending order of the ids.
+    files = F.greatest(F.floor(F.col("part") / 4), F.lit(0)).cast("int")
+    written = map_rows(tokens, blocks, schema, batch=8).repartitionById(2 * shuffle_partitions(spark), files)
+    return saved(written.sortWithinPartitions("part", "block"), "token-blocks", compression="none"), code_table
 
 
 def read_token_files(blocks: DataFrame, code_table: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ sentences, so the model learns where the offence lies and can point to it.
 
 The classifier is fitted on a bounded sample of labelled rows (``SAMPLE_DOCS``,
 chosen by a hash of the id); cue words are those that stand significantly more
-often in the sample's toxic documents.  Scoring covers every text as a whole.
+often in the sample's toxic documents, however many these are.  Scoring covers every text as a whole.
 
 Null and empty texts score the leak alone.  Rows with a null label or id aren't
 learned from; of contradicting labels for one id the toxic one counts.  Without
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from billshift.llm.common import map_rows, sample_labels
 
 SAMPLE_DOCS = 20_000
-MAX_CUES = 5_000
 # A word is a cue from this log-likelihood ratio on; with 25, chance makes less than one cue of a million words.
 SIGNIFICANT = 25.0
 STEPS = 400
@@ -94,7 +93,7 @@ def _cue_words(sample: DataFrame, toxic: int, other: int) -> list[str]:
     both = F.col("toxic") + F.col("other")
     ratio = 2 * (part("toxic", both * share) + part("other", both * (1 - share)))
     words = words.where(F.col("toxic") > both * share).withColumn("surplus", ratio).where(F.col("surplus") >= SIGNIFICANT)
-    return [r["word"] for r in words.orderBy(F.desc("surplus"), "word").limit(MAX_CUES).collect()]
+    return [r["word"] for r in words.orderBy("word").collect()]
 
 
 def _sentence_cues(sample: DataFrame, cues: list[str]) -> list[tuple[int, list[list[int]]]]:

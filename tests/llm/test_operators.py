@@ -152,7 +152,11 @@ def library_ids():
 
 def test_token_files_round_trip(docs):
     definition = read_definition(f"{FOLDER}/byte_bpe_50k.json")
-    found = by_id(token_files.read_token_files(*token_files.write_token_files(docs, definition)))
+    blocks, codes = token_files.write_token_files(docs, definition)
+    files = blocks.select(F.input_file_name().alias("file"), "start", "doc_ids").collect()
+    in_files = [doc for r in sorted(files, key=lambda r: (r["file"], r["start"])) for doc in r["doc_ids"]]
+    assert in_files == sorted(in_files) and len({r["file"] for r in files}) > 1
+    found = by_id(token_files.read_token_files(blocks, codes))
     start = 0
     for i, ids in enumerate(library_ids()):
         assert (found[i]["start"], bytes(found[i]["ids"])) == (start, ids.tobytes())
