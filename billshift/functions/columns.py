@@ -39,6 +39,12 @@ def keyword_pattern(keyword: str | None) -> str:
     return "%" + normalize_keyword(keyword).replace("\\", "\\\\") + "%"
 
 
+def keyword_like(keyword: Column) -> Column:
+    """The lower-case LIKE pattern of each row's keyword, as ``keyword_pattern`` builds it."""
+    search = F.when(keyword != "", keyword).otherwise(DEFAULT_KEYWORD)
+    return F.lower(F.concat(F.lit("%"), F.replace(search, F.lit("\\"), F.lit("\\\\")), F.lit("%")))
+
+
 def name_matches(name: Column, keyword: str | None) -> Column:
     """Case-insensitive (Unicode lower case) LIKE match of a name.
 

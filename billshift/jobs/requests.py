@@ -43,6 +43,13 @@ def request_queue_ledger(spark: SparkSession, source: str) -> DataFrame:
     return run_request_queue(given, requested, AS_OF, root=runs_root(spark), run_id=fresh_run_id("queue")).credits
 
 
+def confirmed_requests_run(spark: SparkSession, source: str) -> DataFrame:
+    """Apply and publish the confirmed requests of a log; each moved renewal date with the requests that moved it."""
+    given = tables(spark, source, *QUEUE_TABLES, "account_transactions")
+    events = read_table(spark, source, "request_events")
+    return run_request_queue(given, events, AS_OF, root=runs_root(spark), run_id=fresh_run_id("confirmed")).moved
+
+
 def request_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of queued requests that would shift the same services."""
     given = tables(spark, source, "package_names", "package_pricing", "services", "service_fields")

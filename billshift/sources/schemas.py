@@ -99,10 +99,21 @@ ADJUST_REQUESTS = _schema(
     ("submitted_by", T.StringType()),
 )
 
+_PARAMETERS = [(f.name, f.dataType) for f in ADJUST_REQUESTS.fields if f.name not in ("request_id", "requested_at", "submitted_by")]
+
+REQUEST_EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("request_id", T.LongType()),
+    ("event_at", TS),
+    ("action", T.StringType()),
+    *_PARAMETERS,
+    ("operator", T.StringType()),
+)
+
 RUNS = _schema(
     ("run_id", T.LongType()),
     ("started_at", TS),
-    *[(f.name, f.dataType) for f in ADJUST_REQUESTS.fields if f.name not in ("request_id", "requested_at", "submitted_by")],
+    *_PARAMETERS,
 )
 
 RUN_COMMITS = _schema(
@@ -136,6 +147,7 @@ BILLING_SCHEMAS: dict[str, T.StructType] = {
 ALL_SCHEMAS: dict[str, T.StructType] = {
     **BILLING_SCHEMAS,
     "adjust_requests": ADJUST_REQUESTS,
+    "request_events": REQUEST_EVENTS,
     "runs": RUNS,
     "run_commits": RUN_COMMITS,
     "renewal_cycles": RENEWAL_CYCLES,

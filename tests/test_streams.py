@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from billshift.plans.params import CompensationParams, ExtensionParams
 from billshift.plans.queue import run_request_queue
 from billshift.sources.schemas import ADJUST_REQUESTS
 from billshift.sources.tables import read_table
@@ -121,7 +122,6 @@ def test_request_validation(spark):
 def test_queue_applies_requests_in_order(spark):
     from billshift.plans.compensation import run_compensation
     from billshift.plans.extension import run_extension
-    from billshift.plans.params import CompensationParams, ExtensionParams
 
     t = fixture_a.build(spark)
     run = run_request_queue(t, requests_frame(spark), fixture_a.AS_OF)
@@ -143,13 +143,32 @@ def test_queue_applies_requests_in_order(spark):
     assert report[1]["changed"] == changed1
 
 
+def request_params(row, as_of="2026-07-01 00:00:00"):
+    """Workflow parameters of one valid request row."""
+    if row["mode"] == "extend":
+        excluded = tuple(int(i) for i in (row["exclude_ids"] or []) if i is not None)
+        return ExtensionParams(
+            keyword=row["keyword"],
+            exclude_ids=excluded,
+            days=int(row["days"]),
+            as_of=as_of,
+            fix_unpaid=bool(row["fix_unpaid"]),
+            fix_abnormal=bool(row["fix_abnormal"]),
+        )
+    return CompensationParams(
+        keyword=row["keyword"],
+        server_min=int(row["server_min"]),
+        server_max=int(row["server_max"]),
+        days=int(row["days"]),
+        as_of=as_of,
+    )
+
+
 def test_queue_equals_requests_run_one_by_one(spark):
     from billshift.operators.packages import NoPackagesSelected
     from billshift.operators.requests import valid_requests
     from billshift.plans.compensation import run_compensation
     from billshift.plans.extension import run_extension
-    from billshift.plans.params import ExtensionParams
-    from billshift.plans.queue import request_params
     from billshift.sources.tables import read_tables
 
     t = read_tables(spark, source(SCALE))
