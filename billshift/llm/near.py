@@ -14,7 +14,8 @@ least ``SIMILARITY``; groups are the connected components of the links.
    of their prefixes, while the long lists of common passages are skipped.
 3. Posting lists are merged under a leader, the member with the most
    collisions, so classes that meet in many lists are compared once.
-4. Full shingle sets confirm the links within each merged list.  Long lists are
+4. Within each merged list, collisions are counted per pair of classes.  Pairs with
+   ``MATCHES`` or more are kept, and full shingle sets confirm them.  Long lists are
    split into blocks, each pair of blocks is one piece of work, and what leaves
    it is a spanning tree of its links, never all pairs.
 
@@ -72,30 +73,34 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return smallest.astype(np.uint32).view(np.int32)
 
 
-def linked_groups(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndarray:
-    """The number of each set's group, where groups are connected by links."""
+def linked_groups(sets: list[np.ndarray], signatures: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """The number of each set's group, where groups are connected by links.
+
+    Sets are posted under each coordinate and value of their ``signatures``.
+    Pairs that collide there ``MATCHES`` times are compared as a whole.
+    """
     count = len(sets)
     sizes = np.array([len(s) for s in sets])
-    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owner = np.repeat(np.arange(count), sizes)
-    owners = owner[np.argsort(shingle, kind="stable")]
-    ends = np.cumsum(np.bincount(shingle))
+    pairs = signatures.astype(np.int64) + (np.arange(COORDINATES) << 32)
+    posting = np.unique(pairs, return_inverse=True)[1].reshape(count, COORDINATES)
+    posted = np.argsort(posting, axis=None, kind="stable") // COORDINATES
+    ends = np.cumsum(np.bincount(posting.ravel()))
     begins = np.concatenate([[0], ends[:-1]])
-    starts = np.cumsum(sizes) - sizes
     group = np.arange(count)
     done = np.zeros(count, dtype=bool)
 
     def compare(one: int) -> None:
-        own = shingle[starts[one] : starts[one] + sizes[one]]
-        spans = ends[own] - begins[own]
-        at = np.repeat(begins[own] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-        shared = np.bincount(owners[at], minlength=count)
-        linked = 100 * shared >= round(100 * similarity) * (sizes + sizes[one] - shared)
+        collisions = np.bincount(np.concatenate([posted[begins[p] : ends[p]] for p in posting[one]]), minlength=count)
+        close = np.flatnonzero(collisions >= MATCHES)
+        theirs = np.concatenate([sets[i] for i in close])
+        own = sets[one]
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(found, np.cumsum(sizes[close]) - sizes[close], dtype=np.int64)
+        linked = close[100 * shared >= round(100 * similarity) * (sizes[close] + sizes[one] - shared)]
         group[np.isin(group, group[linked])] = group[one]
         done[one] = True
 
-    collisions = np.bincount(owner, (ends - begins)[shingle], count) / sizes
-    compare(int(collisions.argmax()))
+    compare(int((ends - begins)[posting].sum(axis=1).argmax()))
     # Members of the largest group needn't be compared with each other, all others with everything.
     while (left := np.flatnonzero(~done & (group != np.bincount(group).argmax()))).size:
         compare(int(left[0]))
@@ -127,13 +132,13 @@ def _prefixes(classes: DataFrame) -> DataFrame:
     return posted.select("kept.pair", "doc_id", "collisions")
 
 
-def _work(prefixes: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``leader``, ``low``, ``high`` and ``doc_id``: what to compare with what."""
+def _work(prefixes: DataFrame, classes: DataFrame) -> DataFrame:
+    """``leader``, ``low``, ``high``, ``doc_id`` and ``signature``: what to compare with what."""
     leaders = prefixes.groupBy("pair").agg(
         F.max(F.struct("collisions", -F.col("doc_id"))).alias("most"), F.count(F.lit(1)).alias("posted")
     )
     leaders = saved(leaders.where("posted > 1").select("pair", (-F.col("most.col2")).alias("leader")), "leaders")
-    members = saved(prefixes.join(leaders, "pair").select("leader", "doc_id").distinct().join(sizes, "doc_id"), "members")
+    members = saved(prefixes.join(leaders, "pair").select("leader", "doc_id").distinct().join(classes, "doc_id"), "members")
     blocks = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")
     lists = saved(members.groupBy("leader").agg(blocks), "lists")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -141,31 +146,32 @@ def _work(prefixes: DataFrame, sizes: DataFrame) -> DataFrame:
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))
     )
     dealt = members.join(lists, "leader").withColumn("own", own).withColumn("other", F.explode(others))
-    return dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id")
+    return dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "signature")
 
 
 def _confirmed(work: DataFrame, texts: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect each piece of work's groups."""
 
-    def links(docs_in: list[int], sets: list[np.ndarray]):
+    def links(docs_in: list[int], sets: list[np.ndarray], signatures: list[np.ndarray]):
         if len(docs_in) > 1:
             ids = np.array(docs_in)
-            group = linked_groups(sets)
+            group = linked_groups(sets, np.array(signatures))
             for number in np.flatnonzero(np.bincount(group) > 1):
                 inside = ids[group == number]
                 for doc in inside[inside != inside.min()]:
                     yield int(inside.min()), int(doc)
 
     def rows(batches: Iterator[dict]):
-        piece, docs_in, sets = None, [], []
+        piece, docs_in, sets, signatures = None, [], [], []
         for batch in batches:
-            for *now, doc, text in zip(*(batch[c] for c in ("leader", "low", "high", "doc_id", "text"))):
+            for *now, doc, coordinates, text in zip(*(batch[c] for c in ("leader", "low", "high", "doc_id", "signature", "text"))):
                 if now != piece:
-                    yield from links(docs_in, sets)
-                    piece, docs_in, sets = now, [], []
+                    yield from links(docs_in, sets, signatures)
+                    piece, docs_in, sets, signatures = now, [], [], []
                 docs_in.append(doc)
                 sets.append(shingle_set(text))
-        yield from links(docs_in, sets)
+                signatures.append(np.array(coordinates, dtype=np.int32))
+        yield from links(docs_in, sets, signatures)
 
     keys = ["leader", "low", "high"]
     # Both sides grow with the corpus, so neither is ever broadcast.
@@ -181,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = able.groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "signature"), "doc_id").alias("one"))
     classes = saved(classes.select("set_key", "one.*"), "classes")
     prefixes = saved(_prefixes(classes), "prefixes")
-    work = saved(_work(prefixes, classes.select("doc_id", "n_shingles")), "work")
+    work = saved(_work(prefixes, classes.select("doc_id", "n_shingles", "signature")), "work")
     groups = connected_components(_confirmed(work, texts))
     found = classes.join(groups, classes["doc_id"] == groups["node"], "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")
