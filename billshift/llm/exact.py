@@ -3,8 +3,8 @@
 Every document goes to one of ``RUNS`` runs by its id.  A run lists each
 digest once, with its smallest id and its number of rows.  In each round runs
 are merged ``FAN_IN`` at a time: run ``r`` meets the runs whose numbers differ
-only in the round's digit, equal digests become one entry, and the smallest id
-survives.  The last round leaves one run, still spread over all tasks by
+only in the round's digit, their entries are sorted by digest and id, and of equal
+digests the first entry, with the smallest id, survives.  The last round leaves one run, still spread over all tasks by
 digest.  An entry keeps the numbers of the first runs it came from (``RUNS`` at
 most), so the answer goes back to the documents by (digest, run), and a digest
 that a third of all rows share is spread over as many tasks as there are runs.
@@ -53,19 +53,23 @@ def merge_runs(rows: DataFrame, id_col: str) -> DataFrame:
     """One entry per digest over all runs: smallest id, number of rows and first runs."""
     level = rows.groupBy(*ENTRY, "_run").agg(F.min(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     level = level.withColumn("_from", F.array("_run"))
+    # Sorted by digest, equal entries of the merged runs follow each other, the smallest id first: FAN_IN at most.
+    alike = Window.partitionBy("_run", *ENTRY).orderBy(F.asc_nulls_last("keep_id"))
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = RUNS
     while left > 1:
         left = -(-left // FAN_IN)
         level = (
             level.withColumn("_run", F.floor(F.col("_run") / FAN_IN).cast("int"))
-            .repartition(*ENTRY, "_run")
-            .sortWithinPartitions("_run", *ENTRY)
-            .groupBy(*ENTRY, "_run")
-            .agg(
-                F.min("keep_id").alias("keep_id"),
-                F.sum("group_size").alias("group_size"),
-                F.flatten(F.collect_list("_from")).alias("_from"),
+            .withColumns(
+                {
+                    "_place": F.row_number().over(alike),
+                    "group_size": F.sum("group_size").over(whole),
+                    "_from": F.flatten(F.collect_list("_from").over(whole)),
+                }
             )
+            .where("_place = 1")
+            .drop("_place")
         )
     return level.drop("_run")
 
@@ -77,6 +81,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     of ``docs`` with one of these names are replaced.
     """
     docs = docs.drop(*{"keep_id", "group_size", "kept", "text_sha256"} - {id_col, text_col})
+    # Columns that share a name with a working column step aside for the time being.
+    aside = {c: f"given {c}" for c in docs.columns if c.lower() in (*ENTRY, "_run", "_from")}
+    docs = docs.withColumnsRenamed(aside)
     rows = digest_runs(docs, id_col, text_col)
     groups = merge_runs(rows, id_col).withColumn("_run", F.explode("_from")).drop("_from")
     keys = [*ENTRY, "_run"]
@@ -87,4 +94,4 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     first = F.row_number().over(repeats) == 1
     return found.withColumns(
         {"kept": F.col(id_col).eqNullSafe(F.col("keep_id")) & first, "text_sha256": F.lower(F.hex("_digest"))}
-    ).drop(*keys)
+    ).drop(*keys).withColumnsRenamed({new: old for old, new in aside.items()})

@@ -68,7 +68,9 @@ def test_empty_tables_stay_empty(spark, docs):
 
 
 def test_exact_copies(docs):
-    found = by_id(mark_copies(docs))
+    marked = mark_copies(docs)
+    assert marked.columns == [c for c in docs.columns if c != "kept"] + ["keep_id", "group_size", "kept", "text_sha256"]
+    found = by_id(marked)
     same = {}
     for i, text in enumerate(TEXTS):
         same.setdefault(SPACE.sub(" ", text or ""), []).append(i)
