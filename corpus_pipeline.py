@@ -57,9 +57,12 @@ def mask_personal(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """The place of every token piece in sequences of 2048 tokens."""
+    """Every token piece, with its ids and its place in sequences of 2048 tokens.
+
+    ``ids`` are little-endian unsigned 32-bit numbers.
+    """
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    pieces = token_pieces(docs, definition).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = token_pieces(docs, definition).withColumn("ids_crc32", F.crc32("ids"))
     return pack(saved(pieces, "pieces"))
 
 
