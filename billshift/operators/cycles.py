@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billshift.functions.columns import name_matches, normalize_keyword
+from billshift.functions.columns import keyword_like
 
 LATE_AFTER_DAYS = 7
 COMPARED_DAYS = 90
@@ -31,18 +31,18 @@ def gaps_and_overlaps(cycles: DataFrame) -> DataFrame:
     return stretches.where("cycles != 1 AND to_date IS NOT NULL")
 
 
-def runs_packages(runs: DataFrame, package_names: DataFrame) -> DataFrame:
-    """``run_id`` and ``package_id`` of the packages that each run's keyword and exclusions select.
+def bills_around(starts: DataFrame, daily: DataFrame, key: str) -> DataFrame:
+    """``starts`` (``key``, ``began``) with that key's ``daily`` sums in the 90 days before and after each.
 
-    Names are searched once for each distinct keyword; these few texts, typed
-    by operators, are all that the driver reads.
+    A key's window holds its days with bills and its distinct starts, however
+    many bills and runs there are.
     """
-    keywords = {normalize_keyword(r["keyword"]) for r in runs.select("keyword").distinct().collect()}
-    found = F.array(F.lit(None).cast("string"), *[F.when(name_matches(F.col("name"), k), F.lit(k)) for k in sorted(keywords)])
-    matches = package_names.select("package_id", F.explode(F.array_compact(found)).alias("search")).distinct()
-    search = F.when(F.col("keyword").isNull() | (F.col("keyword") == ""), normalize_keyword(None)).otherwise(F.col("keyword"))
-    excluded = F.coalesce(F.array_contains("exclude_ids", F.col("package_id")), F.lit(False))
-    return runs.withColumn("search", search).join(matches, "search").where(~excluded).select("run_id", "package_id")
+    asked = starts.distinct().select(key, F.col("began").alias("day"), F.lit(0).alias("bills"), F.lit(0).alias("late"), F.lit(True).alias("asked"))
+    rows = daily.select(key, "day", "bills", "late", F.lit(False).alias("asked")).unionByName(asked)
+    days = Window.partitionBy(key).orderBy(F.unix_date("day"))
+    phases = {"before": days.rangeBetween(-COMPARED_DAYS, -1), "after": days.rangeBetween(0, COMPARED_DAYS - 1)}
+    sums = [F.coalesce(F.sum(n).over(w), F.lit(0)).alias(f"{n}_{phase}") for phase, w in phases.items() for n in ("bills", "late")]
+    return rows.select(key, F.col("day").alias("began"), "asked", *sums).where("asked").drop("asked")
 
 
 def extension_effect(
@@ -51,32 +51,39 @@ def extension_effect(
     """Bills and late bills in the 90 days before and after each finished extension, of its services and of all others.
 
     A bill is late if it was paid more than a week after its period began, or
-    never.  Bills are summed per package and day before they meet the runs.
+    never.  Bills are summed per day for each keyword, each excluded package
+    and all services.  A run's own bills are those of its keyword less those of
+    the packages it excludes, so runs never meet the packages they select.
     """
     finished = run_commits.where("table_name = 'audit_log'").select("run_id").distinct()
     runs = runs.where("mode = 'extend'").join(finished, "run_id", "left_semi")
+    runs = runs.select("run_id", F.to_date("started_at").alias("began"), keyword_like(F.col("keyword")).alias("pattern"), "exclude_ids")
     late = F.col("date_paid").isNull() | (F.col("date_paid") > F.date_add("period_start", LATE_AFTER_DAYS))
     bills = cycles.dropDuplicates().groupBy("service_id", F.col("period_start").alias("day"))
     bills = bills.agg(F.count(F.lit(1)).alias("bills"), F.count_if(late).alias("late"))
     plans = package_pricing.select(F.col("id").alias("pricing_id"), "package_id")
     owners = services.join(plans, "pricing_id").select(F.col("id").alias("service_id"), "package_id")
-    daily = bills.join(owners, "service_id", "left").groupBy("package_id", "day").agg(F.sum("bills").alias("bills"), F.sum("late").alias("late"))
-
-    began = F.to_date("started_at")
-    days = F.sequence(F.date_sub(began, COMPARED_DAYS), F.date_add(began, COMPARED_DAYS - 1))
-    compared = runs.select("run_id", began.alias("began"), F.explode(days).alias("day")).join(daily, "day")
-    chosen = runs_packages(runs, package_names).withColumn("chosen", F.lit(True))
-    compared = compared.join(chosen, ["run_id", "package_id"], "left")
-    own, after = F.coalesce("chosen", F.lit(False)), F.col("day") >= F.col("began")
-
-    total = lambda name, which: F.sum(F.when(which, F.col(name)))
-    sums = {}
-    for bills_name, late_name, whose in (("bills", "late", own), ("others", "others_late", ~own)):
-        for when, phase in (("before", ~after), ("after", after)):
-            sums[f"{bills_name}_{when}"] = total("bills", whose & phase)
-            sums[f"{late_name}_{when}"] = total("late", whose & phase)
-    counted = compared.groupBy("run_id").agg(*[s.alias(name) for name, s in sums.items()])
-    return runs.select("run_id").join(counted, "run_id", "left").fillna(0)
+    per_day = lambda rows, *keys: rows.groupBy(*keys, "day").agg(F.sum("bills").alias("bills"), F.sum("late").alias("late"))
+    daily = per_day(bills.join(owners, "service_id", "left"), "package_id")
+
+    patterns = runs.select("pattern").distinct()
+    found = package_names.join(patterns, F.like(F.lower("name"), F.col("pattern"))).select("pattern", "package_id").distinct()
+    excluded = runs.select("run_id", "began", "pattern", F.explode(F.array_distinct("exclude_ids")).alias("package_id"))
+    excluded = excluded.join(found, ["pattern", "package_id"], "left_semi")
+
+    names = [f"{n}_{phase}" for phase in ("before", "after") for n in ("bills", "late")]
+    named = lambda sums, prefix: sums.withColumnsRenamed({n: f"{prefix}_{n}" for n in names})
+    everyone = bills_around(runs.select(F.lit(0).alias("all"), "began"), per_day(daily.withColumn("all", F.lit(0)), "all"), "all").drop("all")
+    searched = bills_around(runs.select("pattern", "began"), per_day(daily.join(found, "package_id"), "pattern"), "pattern")
+    dropped = excluded.select("package_id", "began")
+    dropped = bills_around(dropped, daily.join(dropped.select("package_id").distinct(), "package_id", "left_semi"), "package_id")
+    dropped = excluded.join(dropped, ["package_id", "began"]).groupBy("run_id").agg(*[F.sum(n).alias(n) for n in names])
+
+    held = runs.join(named(everyone, "all"), "began", "left").join(named(searched, "found"), ["pattern", "began"], "left")
+    held = held.join(named(dropped, "dropped"), "run_id", "left").fillna(0)
+    own = lambda n: F.col(f"found_{n}") - F.col(f"dropped_{n}")
+    others = lambda n: F.col(f"all_{n}") - own(n)
+    return held.select("run_id", *[own(n).alias(n) for n in names], *[others(n).alias("others_" + n.removeprefix("bills_")) for n in names])
 
 
 def payment_delays(cycles: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import threading
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from billshift.jobs import payments as jobs
 from billshift.operators import cycles, settlement
@@ -78,6 +80,30 @@ def test_delay_backtest_ignores_the_latest_cycle(spark):
     assert cycles.payment_delays(spark.createDataFrame([], RENEWAL_CYCLES)).isEmpty()
 
 
+def test_extension_effect_never_pairs_runs_with_packages(spark):
+    """Each of 20,000 runs selects all 5,000 packages but one, and each package has a bill on each of 60 days."""
+    ids, began = spark.range(5000), F.lit("2026-03-01").cast("date")
+    runs = spark.range(20000).select(
+        F.col("id").alias("run_id"), F.lit("2026-03-01 10:00:00").cast("timestamp_ntz").alias("started_at"), F.lit("extend").alias("mode"),
+        F.lit("slc").alias("keyword"), F.array(F.col("id") % 5000, F.col("id") % 5000, F.lit(None)).alias("exclude_ids"),
+    )
+    commits = runs.select("run_id", F.lit("audit_log").alias("table_name"))
+    bills = ids.select(F.col("id").alias("service_id"), F.explode(F.sequence(F.lit(-20), F.lit(39))).alias("n"))
+    bills = bills.select("service_id", F.date_add(began, "n").alias("period_start"), F.when(F.col("n") >= 0, F.date_add(began, "n")).alias("date_paid"))
+    names = ids.select(F.col("id").alias("package_id"), F.lit("Web SLC").alias("name"))
+    services, plans = ids.withColumn("pricing_id", F.col("id")), ids.withColumn("package_id", F.col("id"))
+    stop = threading.Timer(90, spark.sparkContext.cancelAllJobs)
+    stop.start()
+    try:
+        found = cycles.extension_effect(runs, commits, bills, services, names, plans)
+        counts = ["bills_before", "late_before", "bills_after", "late_after"]
+        assert found.columns == ["run_id", *counts, "others_before", "others_late_before", "others_after", "others_late_after"]
+        found = [tuple(r) for r in found.groupBy(*found.columns[1:]).count().collect()]
+    finally:
+        stop.cancel()
+    assert found == [(4999 * 20, 4999 * 20, 4999 * 40, 0, 20, 20, 40, 0, 20000)]
+
+
 def test_jobs_keep_their_columns(spark):
     forecast = jobs.payment_delay_forecast(spark, source("sf0.001"))
     assert forecast.columns == ["service_id", "last_start", "backtest_days", "next_days"]
