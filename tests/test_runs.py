@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from billshift.functions.columns import as_timestamp
 from billshift.jobs import quality, requests, runs
+from billshift.operators import reports
 from billshift.plans import compensation, extension
 from billshift.plans.compensation import run_compensation
 from billshift.plans.extension import run_extension
@@ -336,3 +337,15 @@ def test_a_start_stopped_after_its_claim_can_be_resumed(spark, scratch):
     with pytest.raises(RunExists):
         RunFolder(spark, scratch, "early").open({"mode": "test"}, resume=False)
     RunFolder(spark, scratch, "early").open({"mode": "test"}, resume=True)
+
+
+def test_orphans_of_large_tables_are_found_in_many_tasks(spark):
+    ids = lambda *names: spark.range(20000).select(*[F.col("id").alias(name) for name in names])
+    given = {"invoices": ids("id").where("id % 2 = 0"), "service_invoices": ids("service_id", "invoice_id")}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = reports.orphan_rows(given, "service_invoices.invoice_id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum(r["count"] for r in found) == 10000 and len(found) == int(spark.conf.get("spark.sql.shuffle.partitions"))
