@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from billshift.functions.columns import keyword_like, null_safe_differs, shift_days
 from billshift.operators import scopes, unpaid
 from billshift.operators.requests import latest_requests, queue_order, rejected_requests, request_validation, valid_requests
-from billshift.plans.extension import services_at
 from billshift.plans.params import DEFAULT_AS_OF
 from billshift.plans.steps import Steps
+from billshift.plans.undo import restored_column
 from billshift.sources.storage import RunFolder
 from billshift.sources.tables import BillingTables
 
@@ -118,13 +118,15 @@ def _on_server(request: Column) -> Column:
 
 def queue_trace(tables: BillingTables, pkgs: DataFrame, links: DataFrame | None, queue: Queue, as_of: str) -> DataFrame:
     """Services with the renewal date that the queue leaves and the ids of the requests that changed it, in order."""
-    plans = scopes.selected_links(tables["package_pricing"], pkgs, tables["pricings"]).join(pkgs, "package_id")
-    rows = _with_servers(scopes.with_links(tables["services"], plans, "left"), tables["service_fields"], queue)
+    rows = _with_servers(tables["services"], tables["service_fields"], queue)
     if links is None:
         rows = rows.withColumn(ROLLED, F.lit(None).cast("array<int>"))
     else:
         rolled = links.groupBy(F.col("service_id").alias("id")).agg(F.collect_set("number").alias(ROLLED))
         rows = rows.join(rolled, "id", "left")
+    # The packages' lists of requests are long, so services get them last and never move with them.
+    plans = scopes.selected_links(tables["package_pricing"], pkgs, tables["pricings"]).join(pkgs, "package_id")
+    rows = scopes.with_links(rows, plans, "left")
     last = F.col("date_last_renewed")
 
     def apply(state: Column, request: Column) -> Column:
@@ -217,7 +219,9 @@ def apply_requests(
         links = keep(links)
     trace = queue_trace(tables, pkgs, links, queue, as_of)
     moved = keep(moved_dates(trace))
-    changed = {"services": services_at(trace, tables["services"].columns, FINAL)}
+    # Working through a service's requests is the costly part, so the new table takes the dates from the moved ones.
+    dates = moved.select(F.col("service_id").alias("id"), F.col("after_date").alias("value"))
+    changed = {"services": restored_column(tables["services"], dates, "date_renews")}
     credits = empty([], CREDITS_DDL)
     one = F.lit(1).alias("n")
     events = pkgs.select(F.explode(f"{REQUESTS}.request_id").alias("request_id"), F.lit("applied").alias("event"), one)

@@ -6,12 +6,16 @@ import re
 
 from pyspark.sql import functions as F
 
+from billshift.jobs.common import tables
+from billshift.jobs.requests import QUEUE_TABLES
 from billshift.operators.requests import NOT_CONFIRMED
 from billshift.operators.scopes import server_fields
-from billshift.plans.queue import run_request_queue
+from billshift.plans.queue import apply_requests, run_request_queue
 from billshift.sources.schemas import REQUEST_EVENTS
 from billshift.sources.storage import open_run
+from billshift.sources.tables import read_table
 from tests import fixture_a
+from tests.conftest import source
 from tests.fixture_a import AS_OF
 
 CYCLES = {"day": 1, "week": 7, "month": 30, "year": 365}
@@ -100,3 +104,13 @@ def test_confirmed_requests_equal_a_loop(spark, scratch):
     rejected = folder.read("rejected_requests")
     assert rejected.where(F.col("reason") == NOT_CONFIRMED).count() > 0
     assert run.validation.count() == 120 == rejected.count() + run.validation.where("valid").count()
+
+
+def test_new_services_take_their_dates_from_the_moved_ones(spark):
+    """Once the moved dates are kept, writing the services works through no request again."""
+    given = tables(spark, source("sf0.001"), *QUEUE_TABLES)
+    result = apply_requests(given, read_table(spark, source("sf0.001"), "adjust_requests"), keep=lambda df: df.localCheckpoint())
+    assert "aggregate(" not in result.changed["services"]._jdf.queryExecution().optimizedPlan().toString()
+    dates = {r["id"]: r["date_renews"] for r in given["services"].collect()}
+    moved = {r["service_id"]: r["after_date"] for r in result.moved.collect()}
+    assert moved and {r["id"]: r["date_renews"] for r in result.changed["services"].collect()} == dates | moved
